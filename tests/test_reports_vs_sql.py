@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same_bag
+from shipshape.plans import analytics_jobs as n
 from shipshape.plans import audit_jobs as a
 from shipshape.plans import kpi_jobs as k
 from shipshape.plans import star_jobs as s
@@ -47,6 +48,18 @@ CASES = {
     "fanout": (a.fact_fanout_audit, a.FACT_FANOUT_AUDIT_SQL),
     "flag_invariants": (a.fact_flag_invariants, a.FACT_FLAG_INVARIANTS_SQL),
     "order_value": (a.order_value_summary, a.ORDER_VALUE_SUMMARY_SQL),
+    "delay_histogram": (n.delivery_delay_histogram, n.DELIVERY_DELAY_HISTOGRAM_SQL),
+    "satisfaction_by_delay": (n.satisfaction_by_delay, n.SATISFACTION_BY_DELAY_SQL),
+    "late_worklist": (n.late_orders_worklist, n.LATE_ORDERS_WORKLIST_SQL),
+    "overdue": (n.overdue_open_orders, n.OVERDUE_OPEN_ORDERS_SQL),
+    "delivery_time": (n.delivery_time_by_customer_state, n.DELIVERY_TIME_BY_CUSTOMER_STATE_SQL),
+    "response_days": (n.review_response_days, n.REVIEW_RESPONSE_DAYS_SQL),
+    "shipping_breaches": (n.seller_shipping_limit_breaches, n.SELLER_SHIPPING_LIMIT_BREACHES_SQL),
+    "repeat_rate": (n.customer_repeat_rate, n.CUSTOMER_REPEAT_RATE_SQL),
+    "cohorts": (n.buyer_cohort_retention, n.BUYER_COHORT_RETENTION_SQL),
+    "clean_messages": (n.review_messages_clean, n.REVIEW_MESSAGES_CLEAN_SQL),
+    "term_frequencies": (n.review_term_frequencies, n.REVIEW_TERM_FREQUENCIES_SQL),
+    "category_variants": (n.category_spelling_variants, n.CATEGORY_SPELLING_VARIANTS_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
