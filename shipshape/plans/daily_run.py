@@ -4,15 +4,16 @@
    and order_reviews tables (bad records quarantined, files recorded in the
    manifest).
 2. Apply the order change feed to the order state (streamed, checkpointed).
-3. If either step brought anything new, rebuild the fact (date layout) over
-   current orders plus loaded orders, given plus loaded lines and reviews,
-   into a new version folder and make it current; otherwise skip.
-4. Log the run and publish the headline percentages of the current fact.
+3. Refresh the fact (date layout) over current orders plus loaded orders,
+   given plus loaded lines and reviews. The first run builds it whole; later
+   runs rebuild only the orders touched by new feed batches or by rows of the
+   files loaded in this run, and those rows supersede the orders' older rows.
+   A run that touches nothing skips the refresh.
+4. Log the run and publish the headline percentages (kept as per-run sums).
 
 Rerunning on the same day finds nothing new and changes nothing. Each step is
-idempotent on its own (load-once manifest, checkpointed stream, versioned
-fact written before it is made current), so a run stopped anywhere can
-simply be started again.
+idempotent on its own (load-once manifest, checkpointed stream, fact batches
+written to their own partition), so a run stopped anywhere can be restarted.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape import schemas
-from shipshape.operators import kpi, star
+from shipshape.operators import changes as chg
 from shipshape.session import work_dir
 from shipshape.sources import loader
 from shipshape.sources.raw import raw_tables, table_path
-from shipshape.sources.warehouse import ANALYTICS, RAW, Warehouse, path_exists
-from shipshape.streaming.refresh import OrderState
+from shipshape.sources.warehouse import RAW, Warehouse
+from shipshape.streaming.refresh import BATCH, INITIAL_BATCH, FactRefresh, OrderState
+
+LOADED_TABLES = ("orders", "order_items", "order_reviews")
 
 
 def _now() -> dt.datetime:
@@ -40,63 +43,70 @@ class DailyRun:
         self.spark, self.root = spark, root.rstrip("/")
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
         self.orders = OrderState(spark, f"{self.root}/orders_state")
+        self.fact = FactRefresh(spark, f"{self.root}/fact", "changes")
 
-    def _loaded(self, table: str) -> DataFrame:
+    def _loaded(self, table: str, with_key: bool = False) -> DataFrame:
+        """Rows loaded from staged files so far (declared columns, plus the
+        file key when asked)."""
         if self.warehouse.exists(RAW, table):
-            return loader.raw_table(self.warehouse, table)
-        return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[table])
-
-    def _manifest_size(self) -> int:
-        if not self.warehouse.exists(RAW, loader.MANIFEST):
-            return 0
-        return self.warehouse.table(RAW, loader.MANIFEST).count()
-
-    def _versions(self) -> int:
-        path = f"{self.root}/orders_state/versions"
-        return self.spark.read.parquet(path).select("batch_id").distinct().count() if path_exists(
-            self.spark, path) else 0
-
-    def current_fact(self) -> DataFrame | None:
-        pointer = f"{self.root}/current_fact"
-        if not path_exists(self.spark, pointer):
-            return None
-        version = self.spark.read.parquet(pointer).agg(F.max("version")).first()[0]
-        return self.warehouse.table(ANALYTICS, f"fact_orders_v{version}")
+            return loader.raw_table(self.warehouse, table, with_key)
+        empty = self.spark.createDataFrame([], schemas.RAW_SCHEMAS[table])
+        return empty.withColumn(loader.FILE_KEY, F.lit(None).cast("string")) if with_key else empty
+
+    def current_fact(self) -> DataFrame:
+        return self.fact.current_fact()
 
     def run(self, raw_root: str) -> DataFrame:
-        started = _now()
         raw = raw_tables(self.spark, raw_root)
-        if not path_exists(self.spark, f"{self.root}/orders_state/versions"):
-            self.orders.initialize(raw.orders)
-        files_before, versions_before = self._manifest_size(), self._versions()
-        loader.load_landing_lines(self.spark, self.warehouse, raw.landing_files)
-        self.orders.run(table_path(raw_root, "order_changes"))
-        new_files = self._manifest_size() - files_before
-        new_batches = self._versions() - versions_before
-        fact = self.current_fact()
-        state = "SKIPPED"
-        if fact is None or new_files or new_batches:
-            orders = self.orders.current().unionByName(self._loaded("orders"))
-            items = raw.order_items.unionByName(self._loaded("order_items"))
-            reviews = raw.order_reviews.unionByName(self._loaded("order_reviews"))
-            version = int(started.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-            fact = self.warehouse.save(star.fact_orders(orders, items, reviews, layout="dates"),
-                                       ANALYTICS, f"fact_orders_v{version}", mode="errorifexists")
-            (self.spark.createDataFrame([(version,)], "version long")
-             .write.mode("append").parquet(f"{self.root}/current_fact"))
-            state = "SUCCEEDED"
-        (self.spark.createDataFrame([(started, _now(), state, new_files, new_batches)],
-                                    "started_at timestamp_ntz, finished_at timestamp_ntz, state string, "
-                                    "new_files int, feed_batches int")
+        return self.run_with(raw.orders, raw.order_items, raw.order_reviews, raw.landing_files,
+                             table_path(raw_root, "order_changes"))
+
+    def run_with(self, snapshot: DataFrame, items: DataFrame, reviews: DataFrame, lines: DataFrame,
+                 feed_path: str) -> DataFrame:
+        started = _now()
+        if not self.orders.initialized():
+            self.orders.initialize(snapshot)
+        seen_version = self.orders.versions().agg(F.max(BATCH)).first()[0]
+        loader.load_landing_lines(self.spark, self.warehouse, lines)
+        self.orders.run(feed_path)
+
+        manifest = self.warehouse.table(RAW, loader.MANIFEST)
+        new_files = manifest.where(F.col("loaded_at") >= F.lit(started)).select(
+            loader.file_key("file_path").alias(loader.FILE_KEY))
+        versions = self.orders.versions()
+        new_versions = versions.where(F.col(BATCH) > seen_version)
+        touched_parts = [new_versions.select("order_id")] + [
+            self._loaded(t, with_key=True).join(new_files, loader.FILE_KEY, "left_semi").select("order_id")
+            for t in LOADED_TABLES]
+        touched = touched_parts[0]
+        for part in touched_parts[1:]:
+            touched = touched.unionByName(part)
+        touched = touched.distinct()
+
+        all_items = items.unionByName(self._loaded("order_items"))
+        all_reviews = reviews.unionByName(self._loaded("order_reviews"))
+        last = self.fact.last_batch()
+        state = "SUCCEEDED"
+        if last is None:
+            current = chg.live_orders(chg.latest_versions(versions.drop(BATCH)))
+            self.fact.build_initial(current.unionByName(self._loaded("orders")), all_items, all_reviews)
+        elif touched.isEmpty():
+            state = "SKIPPED"
+        else:
+            orders = FactRefresh.current_orders(versions.drop(BATCH), touched).unionByName(self._loaded("orders"))
+            self.fact.rebuild_orders(max(last, INITIAL_BATCH) + 1, touched, orders, all_items, all_reviews)
+        (self.spark.createDataFrame(
+            [(started, _now(), state, new_files.count(), new_versions.select(BATCH).distinct().count())],
+            "started_at timestamp_ntz, finished_at timestamp_ntz, state string, new_files long, "
+            "feed_batches long")
          .write.mode("append").parquet(f"{self.root}/runs"))
-        return kpi.headline(fact)
+        return self.fact.headline()
 
     def runs(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/runs").orderBy(F.desc("started_at"))
 
 
 def daily_fulfilment_run(spark: SparkSession, root: str) -> DataFrame:
-    """Load new staged files, apply order changes, refresh the fact when
-    something is new and publish the headline percentages."""
+    """Load new staged files, apply order changes, refresh the fact for what
+    changed and publish the headline percentages."""
     return DailyRun(spark, work_dir(spark, "daily_fulfilment_run")).run(root)
-

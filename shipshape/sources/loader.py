@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipshape import schemas
 from shipshape.sources import csv, landing
@@ -49,9 +50,16 @@ def _record_files(warehouse: Warehouse, entries: DataFrame) -> None:
      .parquet(warehouse.path(RAW, MANIFEST)))
 
 
-def raw_table(warehouse: Warehouse, table: str) -> DataFrame:
-    """A loaded raw table with its declared columns only."""
-    return warehouse.table(RAW, table).select(*schemas.RAW_SCHEMAS[table].fieldNames())
+def stored_schema(table: str) -> T.StructType:
+    """A loaded raw table's layout: declared columns plus the file partition key."""
+    return T.StructType([*schemas.RAW_SCHEMAS[table].fields, T.StructField(FILE_KEY, T.StringType(), True)])
+
+
+def raw_table(warehouse: Warehouse, table: str, with_key: bool = False) -> DataFrame:
+    """A loaded raw table with its declared columns (and the file key when asked)."""
+    df = warehouse.table(RAW, table, stored_schema(table))
+    cols = schemas.RAW_SCHEMAS[table].fieldNames()
+    return df.select(*cols, FILE_KEY) if with_key else df.select(*cols)
 
 
 def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path: str,

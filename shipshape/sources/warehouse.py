@@ -33,8 +33,11 @@ class Warehouse:
     def exists(self, namespace: str, table: str) -> bool:
         return path_exists(self.spark, self.path(namespace, table))
 
-    def table(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, table))
+    def table(self, namespace: str, table: str, schema=None) -> DataFrame:
+        """Read a stored table; ``schema`` (when given) also covers a table
+        whose folder holds no data files yet."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(namespace, table))
 
     def save(self, df: DataFrame, namespace: str, table: str, mode: str = "errorifexists",
              partition_by: list[str] | None = None) -> DataFrame:

@@ -75,6 +75,10 @@ class FactRefresh:
         if self.mode == "changes":
             orders = orders.dropDuplicates(["order_id"])
             self._write(chg.snapshot_versions(orders), "versions", INITIAL_BATCH)
+        self.build_initial(orders, items, reviews)
+
+    def build_initial(self, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> None:
+        """Write the full fact over the given inputs as batch -1, with its sums."""
         fact = star.fact_orders(orders, items, reviews, layout="dates")
         self._write(fact, "fact", INITIAL_BATCH)
         self._write(_sums(self._read("fact").where(F.col(BATCH) == INITIAL_BATCH)), "kpi_deltas", INITIAL_BATCH)
@@ -101,6 +105,35 @@ class FactRefresh:
 
     # One batch ---------------------------------------------------------------
 
+    @staticmethod
+    def current_orders(versions: DataFrame, touched: DataFrame) -> DataFrame:
+        """Current order rows of the ``touched`` orders from their versions."""
+        return chg.live_orders(chg.latest_versions(versions.join(touched, "order_id", "left_semi")))
+
+    def rebuild_orders(self, batch_id: int, touched: DataFrame, orders: DataFrame, items: DataFrame,
+                       reviews: DataFrame) -> None:
+        """Rebuild the fact rows of the ``touched`` order ids from ``orders``,
+        ``items`` and ``reviews`` as batch ``batch_id``; they supersede the
+        orders' older rows, and the headline sums move by the difference.
+
+        Only the touched orders' rows of each input are joined (semi-joins on
+        the touched ids first), so a batch costs in proportion to what changed
+        plus one scan of each input.
+        """
+        o = orders.join(touched, "order_id", "left_semi")
+        lines = items.join(touched, "order_id", "left_semi")
+        revs = reviews.join(touched, "order_id", "left_semi")
+        before = self.current_fact(before=batch_id).join(touched, "order_id", "left_semi")
+        self._write(star.fact_orders(o, lines, revs, layout="dates"), "fact", batch_id)
+        self._write(touched, "touches", batch_id)
+        added = self._read("fact").where(F.col(BATCH) == batch_id)
+        self._write(_sums(added, minus=before), "kpi_deltas", batch_id)
+
+    def last_batch(self) -> int | None:
+        """The greatest batch id written to the fact so far."""
+        fact = self._read("fact")
+        return None if fact is None else fact.agg(F.max(BATCH)).first()[0]
+
     def apply_batch(self, batch: DataFrame, batch_id: int, items: DataFrame,
                     reviews: DataFrame) -> tuple[int, int]:
         """Apply one batch of changes; returns (changes read, fact rows written)."""
@@ -116,14 +149,8 @@ class FactRefresh:
             self._write(_sums(added), "kpi_deltas", batch_id)
         else:
             self._write(chg.latest_versions(chg.change_versions(changes_in)), "versions", batch_id)
-            versions = self._read("versions").where(F.col(BATCH) <= batch_id).join(touched, "order_id", "left_semi")
-            current = chg.live_orders(chg.latest_versions(versions.drop(BATCH)))
-            rows = star.fact_orders(current, lines, revs, layout="dates")
-            before = self.current_fact(before=batch_id).join(touched, "order_id", "left_semi")
-            self._write(rows, "fact", batch_id)
-            self._write(touched, "touches", batch_id)
-            added = self._read("fact").where(F.col(BATCH) == batch_id)
-            self._write(_sums(added, minus=before), "kpi_deltas", batch_id)
+            versions = self._read("versions").where(F.col(BATCH) <= batch_id).drop(BATCH)
+            self.rebuild_orders(batch_id, touched, self.current_orders(versions, touched), items, reviews)
         written = self._read("fact").where(F.col(BATCH) == batch_id).count()
         log = self.spark.createDataFrame(
             [(self.mode, started, _now(), "SUCCEEDED")],
@@ -210,15 +237,26 @@ class OrderState:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._log = FactRefresh(spark, root, "changes")
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
+         .parquet(f"{self.root}/versions"))
 
     def initialize(self, snapshot: DataFrame) -> None:
-        self._log._write(chg.snapshot_versions(snapshot), "versions", INITIAL_BATCH)
+        self._write(chg.snapshot_versions(snapshot), INITIAL_BATCH)
+
+    def initialized(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/versions")
+
+    def versions(self) -> DataFrame:
+        """All versions with their batch id."""
+        return self.spark.read.parquet(f"{self.root}/versions")
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None) -> None:
         def per_batch(batch: DataFrame, batch_id: int) -> None:
             newest = chg.latest_versions(chg.change_versions(chg.distinct_changes(batch)))
-            self._log._write(newest, "versions", batch_id)
+            self._write(newest, batch_id)
 
         stream = read_changes(self.spark, feed_path, max_files_per_trigger)
         run_available(stream, f"{self.root}/orders_checkpoint", batch=per_batch)
