@@ -145,3 +145,20 @@ def shipping_limit_breaches(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("breached_lines"))
     return per_seller.select("seller_id", "checked_lines", "breached_lines",
                              pct("breached_lines", "checked_lines").alias("breach_pct"))
+
+
+def promise_accuracy(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How much slack the estimated delivery dates carry, per customer state:
+    promised days (estimate - purchase), actual days (delivery - purchase),
+    slack days (estimate - delivery) and the share delivered before the
+    estimate, over distinct delivered orders with all three timestamps."""
+    pairs = _delivered_with_state(orders, customers).where(F.col("order_estimated_delivery_date").isNotNull())
+    early = F.col("order_delivered_customer_date") < F.col("order_estimated_delivery_date")
+    per_state = pairs.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.avg(days_between("order_purchase_timestamp", "order_estimated_delivery_date")).alias("avg_promised_days"),
+        F.avg(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("avg_delivery_days"),
+        F.avg(days_between("order_delivered_customer_date", "order_estimated_delivery_date")).alias("avg_slack_days"),
+        F.count_if(early).alias("early"))
+    return per_state.select("customer_state", "n_orders", "avg_promised_days", "avg_delivery_days",
+                            "avg_slack_days", pct("early", "n_orders").alias("early_pct"))

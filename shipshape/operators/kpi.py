@@ -304,3 +304,13 @@ def category_revenue(items: DataFrame, dim_product: DataFrame) -> DataFrame:
     total = F.col("revenue") + F.col("freight")
     return per_cat.select("product_category_name", F.col("n_lines").cast("long"), "revenue", "freight",
                           F.when(total != 0, F.col("freight") / total).alias("freight_share"))
+
+
+def trend_weekly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Perfect rate per purchase week (weeks start on Monday), over days in
+    the calendar; weeks without rows are absent."""
+    days = _per_purchase_day(fact, ["perfect_order_flag"]).join(
+        F.broadcast(calendar.select("date_key")), "date_key", "inner")
+    weeks = days.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("date_key"))))
+    return (with_rates(regroup(weeks, ["week_start"], ["perfect_order_flag"]), ["week_start"], PERFECT)
+            .orderBy("week_start"))

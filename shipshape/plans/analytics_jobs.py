@@ -248,3 +248,22 @@ def approx_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Sellers carrying at least 1% of all order lines, with their share."""
     return sketches.heavy_sellers(raw_tables(spark, root).order_items)
+
+
+DELIVERY_PROMISE_ACCURACY_SQL = f"""
+WITH {DELIVERED_STATE_CTE_SQL}
+SELECT customer_state, count(*) AS n_orders,
+       avg({secs_sql('order_purchase_timestamp', 'order_estimated_delivery_date')} / 86400.0) AS avg_promised_days,
+       avg(secs / 86400.0) AS avg_delivery_days,
+       avg({secs_sql('order_delivered_customer_date', 'order_estimated_delivery_date')} / 86400.0)
+         AS avg_slack_days,
+       {pct_sql('count(*) FILTER (WHERE order_delivered_customer_date < order_estimated_delivery_date)',
+                'count(*)')} AS early_pct
+FROM pairs WHERE order_estimated_delivery_date IS NOT NULL
+GROUP BY customer_state"""
+
+
+def delivery_promise_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Slack of the estimated delivery dates per customer state."""
+    raw = raw_tables(spark, root)
+    return delivery.promise_accuracy(raw.orders, raw.customers)

@@ -350,3 +350,16 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, freight and freight share per product category."""
     raw = raw_tables(spark, root)
     return kpi.category_revenue(raw.order_items, star.dim_product(raw.products))
+
+
+KPI_TREND_WEEKLY_SQL = f"""
+WITH {FACT_CTE_SQL}, {CALENDAR_CTE_SQL}
+SELECT CAST(date_trunc('week', c.date_key) AS DATE) AS week_start, count(*) AS total_orders,
+       {pct_sql('sum(f.perfect_order_flag)', 'count(*)')} AS perfect_order_pct
+FROM fact f JOIN calendar c ON CAST(f.order_purchase_timestamp AS DATE) = c.date_key
+GROUP BY 1 ORDER BY 1"""
+
+
+def kpi_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Perfect rate per purchase week over the default calendar."""
+    return kpi.trend_weekly(fact_of(spark, root), star.dim_date(spark))

@@ -60,6 +60,8 @@ CASES = {
     "clean_messages": (n.review_messages_clean, n.REVIEW_MESSAGES_CLEAN_SQL),
     "term_frequencies": (n.review_term_frequencies, n.REVIEW_TERM_FREQUENCIES_SQL),
     "category_variants": (n.category_spelling_variants, n.CATEGORY_SPELLING_VARIANTS_SQL),
+    "trend_weekly": (k.kpi_trend_weekly, k.KPI_TREND_WEEKLY_SQL),
+    "promise_accuracy": (n.delivery_promise_accuracy, n.DELIVERY_PROMISE_ACCURACY_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
