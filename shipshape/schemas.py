@@ -1,7 +1,7 @@
 """Declared schemas of the raw layer and of the modelled tables.
 
 Raw tables load by column position, so the order of fields below is part of
-the contract with the staged CSV files. Money and sizes are 64-bit doubles and
+the agreement with the staged CSV files. Money and sizes are 64-bit doubles and
 timestamps are zone-less (``timestamp_ntz``) from end to end.
 """
 

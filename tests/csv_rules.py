@@ -1,4 +1,4 @@
-"""A plain sequential reading of the staged CSV rules, used as the reference
+"""A plain sequential reading of the staged CSV rules, used as the yardstick
 for the distributed parser in tests."""
 
 from __future__ import annotations

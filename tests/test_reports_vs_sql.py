@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same bag of rows as DuckDB,
+"""Every report with an equivalent SQL statement returns the same bag of rows as DuckDB,
 on the regular tables and on the small tables with nulls and repeated keys."""
 
 from __future__ import annotations
