@@ -11,6 +11,7 @@ skipped.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,15 @@ def _now() -> dt.datetime:
 
 
 def file_key(path_col: str) -> F.Column:
+    """Partition key of a loaded file: SHA-256 of its path (hex)."""
     return F.sha2(F.col(path_col), 256)
 
 
+def path_key(path: str) -> str:
+    """The same key computed for one path outside Spark."""
+    return hashlib.sha256(path.encode("utf-8")).hexdigest()
+
+
 def _write_by_file(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(FILE_KEY).parquet(path))
@@ -90,9 +97,10 @@ def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path:
          .partitionBy(FILE_KEY).parquet(target))
     else:
         _write_by_file(rows.drop("source_file"), target)
-    keys = spark.createDataFrame([(p,) for p in new_paths], "file_path string").withColumn(
-        FILE_KEY, file_key("file_path"))
-    counts = warehouse.table(RAW, table).groupBy(FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    keys = spark.createDataFrame([(p, path_key(p)) for p in new_paths], f"file_path string, {FILE_KEY} string")
+    # Only the new files' partitions are read (partition pruning on the key list).
+    counts = (warehouse.table(RAW, table).where(F.col(FILE_KEY).isin([path_key(p) for p in new_paths]))
+              .groupBy(FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded")))
     entries = (keys.join(counts, FILE_KEY, "left")
                .select("file_path", F.lit(table).alias("table_name"),
                        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
