@@ -134,12 +134,16 @@ class FactRefresh:
         fact = self._read("fact")
         return None if fact is None else fact.agg(F.max(BATCH)).first()[0]
 
-    def apply_batch(self, batch: DataFrame, batch_id: int, items: DataFrame,
-                    reviews: DataFrame) -> tuple[int, int]:
-        """Apply one batch of changes; returns (changes read, fact rows written)."""
+    def apply_batch(self, batch: DataFrame, batch_id: int, items: DataFrame, reviews: DataFrame,
+                    extra_touched: DataFrame | None = None) -> tuple[int, int]:
+        """Apply one batch of changes (and, in changes mode, rebuild the
+        ``extra_touched`` order ids too); returns (changes read, fact rows written)."""
         started = _now()
         changes_in = chg.distinct_changes(batch)
-        touched = changes_in.select("order_id").distinct()
+        touched = changes_in.select("order_id")
+        if extra_touched is not None and self.mode == "changes":
+            touched = touched.unionByName(extra_touched.select("order_id"))
+        touched = touched.distinct()
         lines = items.join(touched, "order_id", "left_semi")
         revs = reviews.join(touched, "order_id", "left_semi")
         if self.mode == "append":
@@ -161,18 +165,37 @@ class FactRefresh:
         return read, written
 
     def run(self, feed_path: str, items_reader, reviews_reader,
-            max_files_per_trigger: int | None = None) -> None:
-        """Consume the feed's new changes (if any) and stop."""
+            max_files_per_trigger: int | None = None, touch_paths: list[str] | None = None) -> None:
+        """Consume the feed's new changes (if any) and stop.
+
+        In changes mode, ``touch_paths`` are folders where loaders publish the
+        order ids of lines and reviews that arrived after their order
+        (``publish_touches``); those orders are rebuilt too, so a late line
+        or review reaches the fact.
+        """
         stream = read_changes(self.spark, feed_path, max_files_per_trigger)
         if self.mode == "append":
             stream = stream.dropDuplicates(["change_seq"])
+        change_cols = stream.columns
+        if touch_paths and self.mode == "changes":
+            stream = stream.select("order_id", F.struct(*change_cols).alias("change"))
+            change_type = stream.schema["change"].dataType
+            for path in touch_paths:
+                touches = (self.spark.readStream.schema("order_id string").parquet(path)
+                           .select("order_id", F.lit(None).cast(change_type).alias("change")))
+                stream = stream.unionByName(touches)
 
         processed: list[tuple[int, int, int]] = []
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                read, written = self.apply_batch(batch, batch_id, items_reader(), reviews_reader())
+                if "change" in batch.columns:
+                    changes_in = batch.where(F.col("change").isNotNull()).select("change.*")
+                    read, written = self.apply_batch(changes_in, batch_id, items_reader(), reviews_reader(),
+                                                     extra_touched=batch.select("order_id"))
+                else:
+                    read, written = self.apply_batch(batch, batch_id, items_reader(), reviews_reader())
             finally:
                 batch.unpersist()
             processed.append((batch_id, read, written))
@@ -207,6 +230,12 @@ class FactRefresh:
         return self.spark.read.parquet(f"{target.rstrip('/')}/fact").select(*FACT_DATES_COLUMNS)
 
 
+def publish_touches(rows: DataFrame, folder: str) -> None:
+    """Append the distinct order ids of newly arrived lines or reviews to a
+    touch folder read by the change-aware refresh."""
+    rows.select("order_id").distinct().write.mode("append").parquet(folder)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
