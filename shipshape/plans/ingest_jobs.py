@@ -56,6 +56,7 @@ RAW_LOAD_ORDER = ("orders", "order_items", "customers", "sellers", "products", "
 def load_staged_tables(spark: SparkSession, warehouse: Warehouse, stage_root: str) -> DataFrame:
     """Load ``<stage_root>/<table>/`` CSV files into the six typed raw tables
     (files already loaded are skipped) and count each table's rows."""
+    loader.create_raw_tables(spark, warehouse)
     for table in RAW_LOAD_ORDER:
         loader.load_csv_table(spark, warehouse, table, f"{stage_root.rstrip('/')}/{table}")
     return audit.row_counts({table: loader.raw_table(warehouse, table) for table in RAW_LOAD_ORDER})

@@ -62,6 +62,15 @@ def stored_schema(table: str) -> T.StructType:
     return T.StructType([*schemas.RAW_SCHEMAS[table].fields, T.StructField(FILE_KEY, T.StringType(), True)])
 
 
+def create_raw_tables(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Declare the six typed raw tables, empty, where they do not exist yet
+    (CREATE TABLE IF NOT EXISTS)."""
+    for table in schemas.RAW_SCHEMAS:
+        if not warehouse.exists(RAW, table):
+            (spark.createDataFrame([], stored_schema(table)).write.mode("ignore")
+             .partitionBy(FILE_KEY).parquet(warehouse.path(RAW, table)))
+
+
 def raw_table(warehouse: Warehouse, table: str, with_key: bool = False) -> DataFrame:
     """A loaded raw table with its declared columns (and the file key when asked)."""
     df = warehouse.table(RAW, table, stored_schema(table))
