@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipshape.operators import audit, star
 from shipshape.plans.kpi_jobs import fact_of
 from shipshape.plans.star_jobs import FACT_CTE_SQL
+from shipshape.schemas import RAW_SCHEMAS
 from shipshape.sources.raw import raw_tables
 
 # Raw table label -> given table name, in audit order.
@@ -50,11 +51,40 @@ def fact_preview(spark: SparkSession, root: str) -> DataFrame:
                                                 "review_score", "price", "freight_value"])
 
 
+def _null_profile_sql() -> str:
+    parts = []
+    for label, name in RAW_LABELS.items():
+        for col in RAW_SCHEMAS[label].fieldNames():
+            parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+                         f"count(*) - count({col}) AS null_count FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = _null_profile_sql()
+
+
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Null count of every column of the six raw tables."""
     return audit.null_profile(_raw_by_given_name(spark, root))
 
 
+def _duplicate_profile_sql() -> str:
+    parts = []
+    for label, name in RAW_LABELS.items():
+        key = RAW_SCHEMAS[label].fieldNames()[0]
+        parts.append(f"""
+SELECT '{name}' AS table_name, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       count(DISTINCT {key}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name})
+                              WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2)) AS conflicting_ids
+FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL)""")
+    return "\nUNION ALL ".join(parts)
+
+
+RAW_DUPLICATE_PROFILE_SQL = _duplicate_profile_sql()
+
+
 def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows and conflicting ids per raw table."""
     return audit.duplicate_profile(_raw_by_given_name(spark, root))

@@ -40,6 +40,8 @@ CASES = {
     "rolling": (k.seller_rolling_on_time, k.SELLER_ROLLING_ON_TIME_SQL),
     "category_revenue": (k.category_revenue, k.CATEGORY_REVENUE_SQL),
     "raw_row_counts": (a.raw_row_counts, a.RAW_ROW_COUNTS_SQL),
+    "null_profile": (a.raw_null_profile, a.RAW_NULL_PROFILE_SQL),
+    "duplicate_profile": (a.raw_duplicate_profile, a.RAW_DUPLICATE_PROFILE_SQL),
     "integrity": (a.referential_integrity_report, a.REFERENTIAL_INTEGRITY_REPORT_SQL),
     "dimension_conflicts": (a.dimension_id_conflicts, a.DIMENSION_ID_CONFLICTS_SQL),
     "status_profile": (a.order_status_profile, a.ORDER_STATUS_PROFILE_SQL),
@@ -73,3 +75,21 @@ def test_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     root = os.path.join(data_dir(), scale)
     assert_same_bag(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_previews_are_sub_bags(spark, scale):
+    from collections import Counter
+
+    from shipshape.plans.kpi_jobs import fact_of
+    from shipshape.sources.raw import raw_tables
+
+    root = os.path.join(data_dir(), scale)
+    orders = raw_tables(spark, root).orders
+    fact = fact_of(spark, root).select("order_id", "order_delivered_customer_date", "order_status",
+                                       "review_score", "price", "freight_value")
+    for preview, whole in ((a.raw_orders_preview(spark, root), orders), (a.fact_preview(spark, root), fact)):
+        got = Counter(map(tuple, preview.collect()))
+        assert sum(got.values()) == min(20, whole.count())
+        pool = Counter(map(tuple, whole.collect()))
+        assert all(pool[row] >= n for row, n in got.items())
