@@ -97,3 +97,10 @@ def late_changes(changes: DataFrame) -> DataFrame:
     return late.select("change_seq", "order_id", "changed_at",
                        seconds_between("changed_at", "prev_max_changed_at").cast("long")
                        .alias("lateness_seconds"))
+
+
+def status_funnel(current: DataFrame) -> DataFrame:
+    """Current orders per purchase month and status as stored (null is a
+    status), for following orders through approval, shipping and delivery."""
+    return current.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"),
+                           "order_status").agg(F.count(F.lit(1)).alias("n_orders"))

@@ -188,3 +188,16 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     raw = raw_tables(spark, root)
     return chg.current_state(raw.orders, raw.order_changes).select(*chg.ORDER_COLUMNS)
 
+
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, order_status,
+       count(*) AS n_orders
+FROM current_orders GROUP BY 1, 2"""
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders (snapshot merged with the change feed) per purchase
+    month and status."""
+    return chg.status_funnel(current_orders(spark, root))

@@ -20,6 +20,7 @@ CASES = {
     "dedup": (r.change_feed_dedup, r.CHANGE_FEED_DEDUP_SQL),
     "late": (r.late_change_report, r.LATE_CHANGE_REPORT_SQL),
     "daily_counts": (r.change_counts_daily_stream, r.CHANGE_COUNTS_DAILY_STREAM_SQL),
+    "status_funnel": (r.order_status_funnel, r.ORDER_STATUS_FUNNEL_SQL),
 }
 
 
