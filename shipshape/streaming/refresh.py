@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from shipshape.operators import changes as chg
 from shipshape.operators import kpi, star
 from shipshape.schemas import FACT_DATES_COLUMNS, FLAG_COLUMNS
+from shipshape.sources.layout import rows_of_orders
 from shipshape.sources.warehouse import path_exists
 from shipshape.streaming.feed import read_changes, run_available
 
@@ -49,10 +50,15 @@ class FactRefresh:
     batch) and ``checkpoint`` (the stream's consumed position). The
     checkpoint and the fact belong together: reset both or neither."""
 
-    def __init__(self, spark: SparkSession, root: str, mode: str = "changes"):
+    def __init__(self, spark: SparkSession, root: str, mode: str = "changes",
+                 order_buckets: int | None = None):
+        """``order_buckets``: the bucket count when lines and reviews are
+        stored with ``sources.layout.write_by_order``; batches then read only
+        the buckets of the orders they touch."""
         if mode not in ("append", "changes"):
             raise ValueError(mode)
         self.spark, self.root, self.mode = spark, root.rstrip("/"), mode
+        self.order_buckets = order_buckets
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -121,8 +127,8 @@ class FactRefresh:
         plus one scan of each input.
         """
         o = orders.join(touched, "order_id", "left_semi")
-        lines = items.join(touched, "order_id", "left_semi")
-        revs = reviews.join(touched, "order_id", "left_semi")
+        lines = rows_of_orders(items, touched, self.order_buckets)
+        revs = rows_of_orders(reviews, touched, self.order_buckets)
         before = self.current_fact(before=batch_id).join(touched, "order_id", "left_semi")
         self._write(star.fact_orders(o, lines, revs, layout="dates"), "fact", batch_id)
         self._write(touched, "touches", batch_id)
@@ -145,8 +151,8 @@ class FactRefresh:
             touched = touched.unionByName(extra_touched.select("order_id"))
         touched = touched.distinct()
         if self.mode == "append":
-            lines = items.join(touched, "order_id", "left_semi")
-            revs = reviews.join(touched, "order_id", "left_semi")
+            lines = rows_of_orders(items, touched, self.order_buckets)
+            revs = rows_of_orders(reviews, touched, self.order_buckets)
             rows = star.fact_orders(changes_in.select(*chg.ORDER_COLUMNS), lines, revs, layout="dates")
             self._write(rows, "fact", batch_id)
             added = self._read("fact").where(F.col(BATCH) == batch_id)

@@ -15,26 +15,33 @@ import pytest
 
 from order_fixture import EARLY, EST, build
 from shipshape import schemas
+from shipshape.sources.layout import ORDER_BUCKET, order_bucket, rows_of_orders, write_by_order
 from shipshape.streaming.refresh import FactRefresh, publish_touches
 
 BUY = dt.datetime(2018, 1, 5, 9)
 
 
 class Harness:
-    def __init__(self, spark, mode: str):
-        self.spark, self.mode = spark, mode
+    def __init__(self, spark, mode: str, buckets: int | None = None):
+        self.spark, self.mode, self.buckets = spark, mode, buckets
         orders, items, reviews, _, _ = build(spark)
         root = tempfile.mkdtemp(prefix="scenario-")
         self.items_dir, self.reviews_dir = f"{root}/items", f"{root}/reviews"
         self.feed_dir, self.touch_dir = f"{root}/feed", f"{root}/touches"
-        items.write.parquet(self.items_dir)
-        reviews.write.parquet(self.reviews_dir)
+        self._store(items, self.items_dir, "errorifexists")
+        self._store(reviews, self.reviews_dir, "errorifexists")
         os.makedirs(self.feed_dir)
         os.makedirs(self.touch_dir)
-        self.refresh = FactRefresh(spark, f"{root}/state", mode)
+        self.refresh = FactRefresh(spark, f"{root}/state", mode, order_buckets=buckets)
         self.refresh.initialize(orders, items, reviews)
         self.seq = 0
 
+    def _store(self, df, path, mode):
+        if self.buckets:
+            write_by_order(df, path, self.buckets, mode=mode)
+        else:
+            df.write.mode(mode).parquet(path)
+
     def run(self):
         self.refresh.run(self.feed_dir, lambda: self.spark.read.parquet(self.items_dir),
                          lambda: self.spark.read.parquet(self.reviews_dir), touch_paths=[self.touch_dir])
@@ -46,12 +53,12 @@ class Harness:
 
     def line(self, order, seller="s1", product="p1"):
         df = self.spark.createDataFrame([(order, 1, product, seller, EST, 10.0, 1.0)], schemas.ORDER_ITEMS)
-        df.write.mode("append").parquet(self.items_dir)
+        self._store(df, self.items_dir, "append")
         publish_touches(df, self.touch_dir)
 
     def review(self, order, score):
         df = self.spark.createDataFrame([(f"late-{order}", order, score, None, None, EST)], schemas.ORDER_REVIEWS)
-        df.write.mode("append").parquet(self.reviews_dir)
+        self._store(df, self.reviews_dir, "append")
         publish_touches(df, self.touch_dir)
 
     def fact(self):
@@ -115,3 +122,27 @@ def test_delete(spark, mode, rows):
     h.change("DELETE", "o2")
     h.run()
     assert len(h.fact()) == rows
+
+
+@pytest.mark.parametrize("mode", ["append", "changes"])
+def test_order_keyed_layout_gives_the_same_fact(spark, mode):
+    plain, keyed = Harness(spark, mode), Harness(spark, mode, buckets=8)
+    for h in (plain, keyed):
+        h.change("UPDATE", "o4")
+        h.review("o6", 5)
+        h.line("o10")
+        h.change("INSERT", "o10")
+        h.run()
+    assert sorted(map(tuple, plain.fact()), key=repr) == sorted(map(tuple, keyed.fact()), key=repr)
+
+
+def test_touched_buckets_prune_the_scan(spark):
+    h = Harness(spark, "changes", buckets=8)
+    items = spark.read.parquet(h.items_dir)
+    touched = spark.createDataFrame([("o4",)], "order_id string")
+    picked = rows_of_orders(items, touched, 8)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_bucket" in plan and ORDER_BUCKET in plan
+    assert [r.order_id for r in picked.collect()] == ["o4"]
+    wanted = touched.select(order_bucket(8)).first()[0]
+    assert items.select(ORDER_BUCKET).distinct().count() > 1 and wanted is not None
