@@ -228,12 +228,31 @@ class FactRefresh:
         """The latest ``n`` runs (skipped ones included), newest first."""
         return self._read("runs").orderBy(F.desc("started_at")).limit(n)
 
-    def compact(self, target: str) -> DataFrame:
-        """Write the current rows to ``target`` (a new location) as one
-        initial batch, e.g. before starting a fresh checkpoint there."""
-        self.current_fact().withColumn(BATCH, F.lit(INITIAL_BATCH).cast("long")).write.mode(
-            "errorifexists").partitionBy(BATCH).parquet(f"{target.rstrip('/')}/fact")
-        return self.spark.read.parquet(f"{target.rstrip('/')}/fact").select(*FACT_DATES_COLUMNS)
+    def compact(self, target: str) -> "FactRefresh":
+        """Start a compacted copy of this refresh at ``target`` (a new folder):
+        the current fact rows, each order's newest version and the summed
+        headline counts as batch -1, and a copy of the stream checkpoint, so
+        refreshing continues from the same position there. Returns the new
+        refresh; the old folder is left as it is."""
+        new = FactRefresh(self.spark, target, self.mode, self.order_buckets)
+        if path_exists(self.spark, new.root):
+            raise FileExistsError(new.root)
+        new._write(self.current_fact(), "fact", INITIAL_BATCH)
+        if self.mode == "changes":
+            new._write(chg.latest_versions(self._read("versions").drop(BATCH)), "versions", INITIAL_BATCH)
+        totals = self._read("kpi_deltas").agg(F.sum(kpi.ROWS).cast("long").alias(kpi.ROWS),
+                                              *[F.sum(f).cast("long").alias(f) for f in FLAG_COLUMNS])
+        new._write(totals, "kpi_deltas", INITIAL_BATCH)
+        if path_exists(self.spark, self.path("checkpoint")):
+            _copy_folder(self.spark, self.path("checkpoint"), new.path("checkpoint"))
+        return new
+
+def _copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder with the Hadoop file system API (works across stores)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, conf)
 
 
 def publish_touches(rows: DataFrame, folder: str) -> None:

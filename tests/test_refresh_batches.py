@@ -98,3 +98,23 @@ def test_dedup_in_batches(spark, feed_folder):
     for _ in range(2):
         out = feed.dedup_changes(spark, feed_folder, f"{work}/out", f"{work}/cp")
     assert_same_bag(out.select(*raw_tables(spark, root).order_changes.columns), root, r.CHANGE_FEED_DEDUP_SQL)
+
+
+@pytest.mark.parametrize("mode,sql", [("append", r.REFRESH_FACT_APPEND_SQL), ("changes", r.REFRESH_FACT_CHANGES_SQL)])
+def test_compacted_refresh_continues(spark, mode, sql):
+    root = os.path.join(data_dir(), SCALE)
+    raw = raw_tables(spark, root)
+    changes = raw.order_changes
+    cut = changes.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY change_seq)")).first()[0]
+    folder = tempfile.mkdtemp(prefix="feed-")
+    changes.where(F.col("change_seq") <= cut).write.mode("append").parquet(folder)
+    first = FactRefresh(spark, tempfile.mkdtemp(prefix="refresh-"), mode)
+    first.initialize(raw.orders, raw.order_items, raw.order_reviews)
+    first.run(folder, lambda: raw.order_items, lambda: raw.order_reviews)
+    compacted = first.compact(os.path.join(tempfile.mkdtemp(prefix="compact-"), "state"))
+    time.sleep(1.1)
+    changes.where(F.col("change_seq") > cut).write.mode("append").parquet(folder)
+    compacted.run(folder, lambda: raw.order_items, lambda: raw.order_reviews)
+    assert_same_bag(compacted.current_fact(), root, sql)
+    if mode == "changes":
+        assert_same_bag(compacted.headline(), root, r.LIVE_KPI_HEADLINE_SQL)
