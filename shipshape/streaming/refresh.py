@@ -88,6 +88,7 @@ class FactRefresh:
         fact = star.fact_orders(orders, items, reviews, layout="dates")
         self._write(fact, "fact", INITIAL_BATCH)
         self._write(_sums(self._read("fact").where(F.col(BATCH) == INITIAL_BATCH)), "kpi_deltas", INITIAL_BATCH)
+        self._publish_headline(INITIAL_BATCH)
 
     # Reading -----------------------------------------------------------------
 
@@ -103,12 +104,22 @@ class FactRefresh:
         keep = (F.col("_latest").isNull() & (F.col(BATCH) == INITIAL_BATCH)) | (F.col(BATCH) == F.col("_latest"))
         return fact.join(latest, "order_id", "left").where(keep).select(*FACT_DATES_COLUMNS)
 
-    def headline(self) -> DataFrame:
-        """Headline percentages from the per-batch sums (a few rows per run)."""
+    def headline(self, through: int | None = None) -> DataFrame:
+        """Headline percentages from the per-batch sums (one row per batch),
+        over all batches or those up to ``through``."""
         deltas = self._read("kpi_deltas")
+        if through is not None:
+            deltas = deltas.where(F.col(BATCH) <= through)
         totals = deltas.agg(F.sum(kpi.ROWS).alias(kpi.ROWS), *[F.sum(f).alias(f) for f in FLAG_COLUMNS])
         return totals.select(*[kpi.pct(flag, kpi.ROWS).alias(name) for name, flag in kpi.HEADLINE.items()])
 
+    def published_headlines(self) -> DataFrame:
+        """The headline as published after each batch, newest first."""
+        return self._read("headlines").orderBy(F.desc(BATCH))
+
+    def _publish_headline(self, batch_id: int) -> None:
+        self._write(self.headline(through=batch_id), "headlines", batch_id)
+
     # One batch ---------------------------------------------------------------
 
     @staticmethod
@@ -161,6 +172,7 @@ class FactRefresh:
             self._write(chg.latest_versions(chg.change_versions(changes_in)), "versions", batch_id)
             versions = self._read("versions").where(F.col(BATCH) <= batch_id).drop(BATCH)
             self.rebuild_orders(batch_id, touched, self.current_orders(versions, touched), items, reviews)
+        self._publish_headline(batch_id)
         written = self._read("fact").where(F.col(BATCH) == batch_id).count()
         log = self.spark.createDataFrame(
             [(self.mode, started, _now(), "SUCCEEDED")],

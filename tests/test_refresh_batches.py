@@ -57,6 +57,9 @@ def test_refresh_in_batches(spark, feed_folder, mode, sql):
     assert runs[1].batches == 3
     if mode == "changes":
         assert_same_bag(refresh.headline(), root, r.LIVE_KPI_HEADLINE_SQL)
+        published = refresh.published_headlines().collect()
+        assert [p.batch_id for p in published] == [2, 1, 0, -1]
+        assert tuple(published[0])[:3] == tuple(refresh.headline().first())
 
 
 def test_replayed_batch_changes_nothing(spark, feed_folder):
