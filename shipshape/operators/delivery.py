@@ -162,3 +162,25 @@ def promise_accuracy(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(early).alias("early"))
     return per_state.select("customer_state", "n_orders", "avg_promised_days", "avg_delivery_days",
                             "avg_slack_days", pct("early", "n_orders").alias("early_pct"))
+
+
+def seller_route_lateness(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller and customer state: lines of delivered orders (status
+    exactly delivered, delivery and estimate known) and the share delivered
+    after the estimate, to find sellers whose lateness is route-specific.
+
+    Lines are first counted per (order, seller), and orders carry their late
+    flag and customer states, so the join sees one row per order and seller.
+    """
+    delivered = delivered_orders(orders).select(
+        "order_id", "customer_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("int").alias("late"))
+    states = customers.select("customer_id", "customer_state").distinct()
+    per_order = delivered.join(states, "customer_id", "inner").drop("customer_id")
+    lines = (items.where(F.col("seller_id").isNotNull())
+             .groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n")))
+    pairs = lines.join(per_order, "order_id", "inner")
+    per_route = pairs.groupBy("seller_id", "customer_state").agg(
+        F.sum("n").alias("n_lines"), F.sum(F.col("n") * F.col("late")).alias("late_lines"))
+    return per_route.select("seller_id", "customer_state", F.col("n_lines").cast("long"),
+                            F.col("late_lines").cast("long"), pct("late_lines", "n_lines").alias("late_pct"))

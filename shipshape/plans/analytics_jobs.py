@@ -267,3 +267,23 @@ def delivery_promise_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Slack of the estimated delivery dates per customer state."""
     raw = raw_tables(spark, root)
     return delivery.promise_accuracy(raw.orders, raw.customers)
+
+
+SELLER_ROUTE_LATENESS_SQL = f"""
+WITH {DELIVERED_CTE_SQL},
+states AS (SELECT DISTINCT customer_id, customer_state FROM shop_customers)
+SELECT i.seller_id, s.customer_state, count(*) AS n_lines,
+       count(*) FILTER (WHERE d.order_delivered_customer_date > d.order_estimated_delivery_date) AS late_lines,
+       {pct_sql('count(*) FILTER (WHERE d.order_delivered_customer_date > d.order_estimated_delivery_date)',
+                'count(*)')} AS late_pct
+FROM order_items i
+JOIN delivered d ON i.order_id = d.order_id
+JOIN states s ON d.customer_id = s.customer_id
+WHERE i.seller_id IS NOT NULL
+GROUP BY i.seller_id, s.customer_state"""
+
+
+def seller_route_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Late-delivery share per seller and customer state."""
+    raw = raw_tables(spark, root)
+    return delivery.seller_route_lateness(raw.orders, raw.order_items, raw.customers)

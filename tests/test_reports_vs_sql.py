@@ -64,6 +64,7 @@ CASES = {
     "category_variants": (n.category_spelling_variants, n.CATEGORY_SPELLING_VARIANTS_SQL),
     "trend_weekly": (k.kpi_trend_weekly, k.KPI_TREND_WEEKLY_SQL),
     "promise_accuracy": (n.delivery_promise_accuracy, n.DELIVERY_PROMISE_ACCURACY_SQL),
+    "route_lateness": (n.seller_route_lateness, n.SELLER_ROUTE_LATENESS_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
