@@ -108,7 +108,8 @@ def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path:
         _write_by_file(rows.drop("source_file"), target)
     keys = spark.createDataFrame([(p, path_key(p)) for p in new_paths], f"file_path string, {FILE_KEY} string")
     # Only the new files' partitions are read (partition pruning on the key list).
-    counts = (warehouse.table(RAW, table).where(F.col(FILE_KEY).isin([path_key(p) for p in new_paths]))
+    counts = (warehouse.table(RAW, table, stored_schema(table))
+              .where(F.col(FILE_KEY).isin([path_key(p) for p in new_paths]))
               .groupBy(FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded")))
     entries = (keys.join(counts, FILE_KEY, "left")
                .select("file_path", F.lit(table).alias("table_name"),
