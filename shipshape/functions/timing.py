@@ -36,3 +36,10 @@ def whole_units_floor(start: Column | str, end: Column | str, unit_seconds: int)
     """``floor((end - start) / unit)`` in whole units, rounding towards minus infinity."""
     secs = seconds_between(start, end)
     return F.floor(secs / F.lit(float(unit_seconds))).cast("long")
+
+
+def mean_days(start: Column | str, end: Column | str) -> Column:
+    """Aggregate: the mean of ``end - start`` in days, as the exact sum of
+    whole seconds divided once (the same value whatever the row order)."""
+    secs = seconds_between(start, end)
+    return F.sum(secs) / F.count(secs) / F.lit(float(SECONDS_PER_DAY))

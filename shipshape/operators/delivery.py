@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shipshape.functions import flags
 from shipshape.functions.rates import pct
 from shipshape.functions.timing import SECONDS_PER_DAY, SECONDS_PER_HOUR, days_between, \
-    hours_between, whole_units_floor
+    hours_between, mean_days, whole_units_floor
 
 DELAY_BUCKETS = (
     ("very_early", None, -8),
@@ -102,12 +102,13 @@ def _delivered_with_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Average and longest delivery time in days and late share per customer state."""
-    pairs = _delivered_with_state(orders, customers).withColumn(
-        "delivery_days", days_between("order_purchase_timestamp", "order_delivered_customer_date"))
+    pairs = _delivered_with_state(orders, customers)
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
     per_state = pairs.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.avg("delivery_days").alias("avg_delivery_days"),
-        F.max("delivery_days").alias("max_delivery_days"), F.count_if(late).alias("late"))
+        F.count(F.lit(1)).alias("n_orders"),
+        mean_days("order_purchase_timestamp", "order_delivered_customer_date").alias("avg_delivery_days"),
+        F.max(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("max_delivery_days"),
+        F.count_if(late).alias("late"))
     return per_state.select("customer_state", "n_orders", "avg_delivery_days", "max_delivery_days",
                             pct("late", "n_orders").alias("late_pct"))
 
@@ -156,9 +157,9 @@ def promise_accuracy(orders: DataFrame, customers: DataFrame) -> DataFrame:
     early = F.col("order_delivered_customer_date") < F.col("order_estimated_delivery_date")
     per_state = pairs.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.avg(days_between("order_purchase_timestamp", "order_estimated_delivery_date")).alias("avg_promised_days"),
-        F.avg(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("avg_delivery_days"),
-        F.avg(days_between("order_delivered_customer_date", "order_estimated_delivery_date")).alias("avg_slack_days"),
+        mean_days("order_purchase_timestamp", "order_estimated_delivery_date").alias("avg_promised_days"),
+        mean_days("order_purchase_timestamp", "order_delivered_customer_date").alias("avg_delivery_days"),
+        mean_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("avg_slack_days"),
         F.count_if(early).alias("early"))
     return per_state.select("customer_state", "n_orders", "avg_promised_days", "avg_delivery_days",
                             "avg_slack_days", pct("early", "n_orders").alias("early_pct"))

@@ -96,7 +96,7 @@ pairs AS (
 
 DELIVERY_TIME_BY_CUSTOMER_STATE_SQL = f"""
 WITH {DELIVERED_STATE_CTE_SQL}
-SELECT customer_state, count(*) AS n_orders, avg(secs / 86400.0) AS avg_delivery_days,
+SELECT customer_state, count(*) AS n_orders, sum(secs) / count(secs) / 86400.0 AS avg_delivery_days,
        max(secs / 86400.0) AS max_delivery_days,
        {pct_sql('count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)',
                 'count(*)')} AS late_pct
@@ -253,9 +253,10 @@ def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
 DELIVERY_PROMISE_ACCURACY_SQL = f"""
 WITH {DELIVERED_STATE_CTE_SQL}
 SELECT customer_state, count(*) AS n_orders,
-       avg({secs_sql('order_purchase_timestamp', 'order_estimated_delivery_date')} / 86400.0) AS avg_promised_days,
-       avg(secs / 86400.0) AS avg_delivery_days,
-       avg({secs_sql('order_delivered_customer_date', 'order_estimated_delivery_date')} / 86400.0)
+       sum({secs_sql('order_purchase_timestamp', 'order_estimated_delivery_date')}) / count(*) / 86400.0
+         AS avg_promised_days,
+       sum(secs) / count(secs) / 86400.0 AS avg_delivery_days,
+       sum({secs_sql('order_delivered_customer_date', 'order_estimated_delivery_date')}) / count(*) / 86400.0
          AS avg_slack_days,
        {pct_sql('count(*) FILTER (WHERE order_delivered_customer_date < order_estimated_delivery_date)',
                 'count(*)')} AS early_pct
