@@ -121,3 +121,34 @@ def test_compacted_refresh_continues(spark, mode, sql):
     assert_same_bag(compacted.current_fact(), root, sql)
     if mode == "changes":
         assert_same_bag(compacted.headline(), root, r.LIVE_KPI_HEADLINE_SQL)
+
+
+class _CrashOnce(FactRefresh):
+    """A refresh that fails in the middle of its second batch, once: after
+    writing some fact rows for the batch but before its touches and sums."""
+
+    crashed = False
+
+    def rebuild_orders(self, batch_id, touched, orders, items, reviews):
+        if batch_id == 1 and not _CrashOnce.crashed:
+            _CrashOnce.crashed = True
+            partial = self._read("fact").where(F.col("batch_id") == -1).drop("batch_id").limit(5)
+            self._write(partial, "fact", batch_id)
+            raise RuntimeError("simulated failure in the middle of a batch")
+        super().rebuild_orders(batch_id, touched, orders, items, reviews)
+
+
+def test_resume_after_a_failed_batch(spark, feed_folder):
+    root = os.path.join(data_dir(), SCALE)
+    raw = raw_tables(spark, root)
+    state = tempfile.mkdtemp(prefix="refresh-")
+    crashing = _CrashOnce(spark, state, "changes")
+    crashing.initialize(raw.orders, raw.order_items, raw.order_reviews)
+    with pytest.raises(Exception):
+        crashing.run(feed_folder, lambda: raw.order_items, lambda: raw.order_reviews, max_files_per_trigger=1)
+    assert crashing.runs().first().state == "FAILED"
+    resumed = FactRefresh(spark, state, "changes")
+    resumed.run(feed_folder, lambda: raw.order_items, lambda: raw.order_reviews, max_files_per_trigger=1)
+    assert_same_bag(resumed.current_fact(), root, r.REFRESH_FACT_CHANGES_SQL)
+    assert_same_bag(resumed.headline(), root, r.LIVE_KPI_HEADLINE_SQL)
+    assert [x.state for x in resumed.runs().collect()] == ["SUCCEEDED", "FAILED"]
