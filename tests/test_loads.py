@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from conftest import data_dir
 from shipshape.plans import ingest_jobs
 from shipshape.sources import csv, loader
+from shipshape.sources.raw import raw_tables
 from shipshape.sources.warehouse import RAW, Warehouse
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType()),
@@ -82,8 +83,6 @@ def test_load_once_and_reload(spark):
 def test_landing_load_is_once_only(spark):
     root = os.path.join(data_dir(), "sf0.01")
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    from shipshape.sources.raw import raw_tables
-
     lines = raw_tables(spark, root).landing_files
     first = sorted(map(tuple, loader.load_landing_lines(spark, wh, lines).collect()))
     sizes = {t: wh.table(RAW, t).count() for t in ("orders", "order_items", "order_reviews", loader.QUARANTINE)}
@@ -98,3 +97,25 @@ def test_landing_load_is_once_only(spark):
               + ingest_jobs.landing_reviews_parsed(spark, root).count())
     assert sum(r[2] for r in first) == parsed
     assert sum(r[3] for r in first) == ingest_jobs.landing_rejects(spark, root).count()
+
+
+def test_load_retried_after_a_crash_before_the_manifest(spark, monkeypatch):
+    root = os.path.join(data_dir(), "sf0.01")
+    lines = raw_tables(spark, root).landing_files
+    clean = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loader.load_landing_lines(spark, clean, lines)
+
+    crashed = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    real = loader._record_files
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("simulated failure before the manifest is written")
+
+    monkeypatch.setattr(loader, "_record_files", fail)
+    with pytest.raises(RuntimeError):
+        loader.load_landing_lines(spark, crashed, lines)
+    monkeypatch.setattr(loader, "_record_files", real)
+    loader.load_landing_lines(spark, crashed, lines)
+    for table in ("orders", "order_items", "order_reviews", loader.QUARANTINE):
+        assert sorted(map(tuple, crashed.table(RAW, table).collect()), key=repr) == \
+            sorted(map(tuple, clean.table(RAW, table).collect()), key=repr), table
