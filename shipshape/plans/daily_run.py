@@ -13,7 +13,9 @@
 
 Rerunning on the same day finds nothing new and changes nothing. Each step is
 idempotent on its own (load-once manifest, checkpointed stream, fact batches
-written to their own partition), so a run stopped anywhere can be restarted.
+written to their own partition), and "new" means not yet absorbed by the fact
+(recorded with each refresh), so a run stopped anywhere is caught up by the
+next one.
 """
 
 from __future__ import annotations
@@ -66,37 +68,49 @@ class DailyRun:
         started = _now()
         if not self.orders.initialized():
             self.orders.initialize(snapshot)
-        seen_version = self.orders.versions().agg(F.max(BATCH)).first()[0]
         loader.load_landing_lines(self.spark, self.warehouse, lines)
         self.orders.run(feed_path)
 
-        manifest = self.warehouse.table(RAW, loader.MANIFEST)
-        new_files = manifest.where(F.col("loaded_at") >= F.lit(started)).select(
-            loader.file_key("file_path").alias(loader.FILE_KEY))
         versions = self.orders.versions()
-        new_versions = versions.where(F.col(BATCH) > seen_version)
-        touched_parts = [new_versions.select("order_id")] + [
-            self._loaded(t, with_key=True).join(new_files, loader.FILE_KEY, "left_semi").select("order_id")
-            for t in LOADED_TABLES]
-        touched = touched_parts[0]
-        for part in touched_parts[1:]:
-            touched = touched.unionByName(part)
-        touched = touched.distinct()
-
+        loaded_files = (self.warehouse.table(RAW, loader.MANIFEST)
+                        .select(loader.file_key("file_path").alias(loader.FILE_KEY)).distinct())
         all_items = items.unionByName(self._loaded("order_items"))
         all_reviews = reviews.unionByName(self._loaded("order_reviews"))
+        absorbed_versions = self.fact._read("absorbed_versions")
         last = self.fact.last_batch()
-        state = "SUCCEEDED"
-        if last is None:
+        if last is None or absorbed_versions is None:
+            # First run (or a first run stopped before it finished): build whole.
             current = chg.live_orders(chg.latest_versions(versions.drop(BATCH)))
             self.fact.build_initial(current.unionByName(self._loaded("orders")), all_items, all_reviews)
-        elif touched.isEmpty():
-            state = "SKIPPED"
+            fact_batch, new_files, new_versions = INITIAL_BATCH, loaded_files, versions
         else:
-            orders = FactRefresh.current_orders(versions.drop(BATCH), touched).unionByName(self._loaded("orders"))
-            self.fact.rebuild_orders(max(last, INITIAL_BATCH) + 1, touched, orders, all_items, all_reviews)
+            # New since the fact last absorbed them, not since this run started:
+            # a run stopped after loading or merging is caught up by the next one.
+            seen_version = absorbed_versions.agg(F.max("max_version")).first()[0]
+            absorbed_files = self.fact._read("absorbed_files")
+            new_files = loaded_files.join(absorbed_files.select(loader.FILE_KEY), loader.FILE_KEY, "left_anti")
+            new_versions = versions.where(F.col(BATCH) > seen_version)
+            touched = new_versions.select("order_id")
+            for table in LOADED_TABLES:
+                touched = touched.unionByName(
+                    self._loaded(table, with_key=True).join(new_files, loader.FILE_KEY, "left_semi")
+                    .select("order_id"))
+            touched = touched.distinct()
+            fact_batch = None
+            if not touched.isEmpty():
+                fact_batch = max(last, INITIAL_BATCH) + 1
+                orders = FactRefresh.current_orders(versions.drop(BATCH), touched).unionByName(
+                    self._loaded("orders"))
+                self.fact.rebuild_orders(fact_batch, touched, orders, all_items, all_reviews)
+        counts = (new_files.count(), new_versions.select(BATCH).distinct().count())
+        if fact_batch is not None:
+            # Record what the fact now contains; written last, so a stop before
+            # this point only makes the next run rebuild the same orders again.
+            self.fact._write(versions.agg(F.max(BATCH).alias("max_version")), "absorbed_versions", fact_batch)
+            self.fact._write(loaded_files, "absorbed_files", fact_batch)
+        state = "SKIPPED" if fact_batch is None else "SUCCEEDED"
         (self.spark.createDataFrame(
-            [(started, _now(), state, new_files.count(), new_versions.select(BATCH).distinct().count())],
+            [(started, _now(), state, *counts)],
             "started_at timestamp_ntz, finished_at timestamp_ntz, state string, new_files long, "
             "feed_batches long")
          .write.mode("append").parquet(f"{self.root}/runs"))

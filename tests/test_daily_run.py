@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -58,3 +59,29 @@ def test_two_days_equal_one(spark):
     fact = _expected(spark, lines, feed)
     assert _bag(daily.current_fact()) == _bag(fact)
     assert headline == kpi.headline(fact).collect()
+
+
+def test_run_stopped_before_the_refresh_is_caught_up(spark, monkeypatch):
+    raw = raw_tables(spark, ROOT)
+    lines, feed = raw.landing_files, raw.order_changes
+    files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    cut = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY change_seq)")).first()[0]
+    folder = tempfile.mkdtemp(prefix="feed-")
+    feed.where(F.col("change_seq") <= cut).write.mode("append").parquet(folder)
+    daily = DailyRun(spark, tempfile.mkdtemp(prefix="daily-"))
+    daily.run_with(raw.orders, raw.order_items, raw.order_reviews, lines.where(F.col("file_path").isin(files[:1])),
+                   folder)
+    time.sleep(1.1)
+    feed.where(F.col("change_seq") > cut).write.mode("append").parquet(folder)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("simulated stop before the fact refresh")
+
+    monkeypatch.setattr(daily.fact, "rebuild_orders", stop)
+    with pytest.raises(RuntimeError):
+        daily.run_with(raw.orders, raw.order_items, raw.order_reviews, lines, folder)
+    monkeypatch.undo()
+    headline = daily.run_with(raw.orders, raw.order_items, raw.order_reviews, lines, folder).collect()
+    fact = _expected(spark, lines, feed)
+    assert _bag(daily.current_fact()) == _bag(fact)
+    assert headline == kpi.headline(fact).collect()
