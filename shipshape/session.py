@@ -39,6 +39,10 @@ def build_session(master: str | None = None, app_name: str = "shipshape",
     return builder.getOrCreate()
 
 
+# Private folder of each local application that names no shared one.
+_private_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -53,10 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="shipshape-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _private_roots:
+        _private_roots[app] = tempfile.mkdtemp(prefix="shipshape-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_private_roots[app], "rdd"))
+    return _private_roots[app]
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
