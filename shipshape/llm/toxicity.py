@@ -169,9 +169,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     own = F.split("text", BETWEEN)
     # A term's contexts are told apart by the word before it, in 64 classes: copies of one
     # text bring no new context, however many there are.
-    placed = marked.select("toxic", F.explode(F.transform(own, lambda term, i: F.struct(
-        term.alias("term"), F.xxhash64(F.get(own, i - 1)).alias("before")))).alias("w"))
-    spot = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("w.before", F.lit(64)).cast("int"))
+    pairs = F.arrays_zip(own.alias("term"), F.concat(F.array(F.lit("")), own).alias("before"))
+    placed = marked.select("toxic", F.explode(pairs).alias("w"))
+    spot = F.call_function("shiftleft", F.lit(1).cast("long"),
+                           F.pmod(F.xxhash64("w.before"), F.lit(64)).cast("int"))
     contexts = placed.where("length(w.term) > 2").groupBy(F.col("w.term").alias("term")).agg(
         F.bit_count(F.coalesce(F.bit_or(F.when(F.col("toxic"), spot)), F.lit(0))).alias("bad"),
         F.bit_count(F.coalesce(F.bit_or(F.when(~F.col("toxic"), spot)), F.lit(0))).alias("good"))
