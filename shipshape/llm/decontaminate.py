@@ -70,11 +70,16 @@ def phrase_matches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     asked = stored(found.where("start >= 0").join(
         broadcast_if_small(ranked.select("phrase_id", "phrase")), "phrase_id")
         .groupBy("doc_id").agg(F.collect_set(F.struct("start", "phrase")).alias("asked")))
-    confirmed = F.filter("asked", lambda a: F.slice(
-        F.col("words"), a["start"] + 1, F.size(a["phrase"])) == a["phrase"])
-    return (docs.select("doc_id", "text").join(broadcast_if_small(asked, 20_000), "doc_id")
-            .select("doc_id", "asked", words(F.col("text")).alias("words"))
-            .select("doc_id", F.inline(confirmed)))
+    # Only texts with a candidate go on, found by their ids where those are few.
+    texts = docs.select("doc_id", "text").join(
+        broadcast_if_small(asked.select("doc_id")), "doc_id", "left_semi")
+    # The words reach the lambda as an argument; from outside they would be split anew for
+    # every candidate.
+    judged = F.zip_with("asked", F.array_repeat(words(F.col("text")), F.size("asked")),
+                        lambda a, own: F.struct(a["start"].alias("start"), a["phrase"].alias("phrase"), (
+                            F.slice(own, a["start"] + 1, F.size(a["phrase"])) == a["phrase"]).alias("exact")))
+    return (texts.join(asked, "doc_id").select("doc_id", F.inline(judged))
+            .where("exact").drop("exact"))
 
 
 def proximity_matches(docs: DataFrame, pairs: DataFrame, within: int = 5) -> DataFrame:
