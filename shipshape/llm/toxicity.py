@@ -17,14 +17,16 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.frames import stored
 
 WORD = re.compile(r"[^\W_]+")
 BETWEEN = r"[^\p{L}\p{N}]+"
-# Bounds of the model: lexicon terms, innocent look-alikes, and sampled texts a class.
+# Bounds of the model: labels that it learns from (about; a random part of more), lexicon
+# terms, innocent look-alikes, and texts of each class for the regression.
+LABELS = 400_000
 TERMS = 5_000
 LOOKALIKES = 100_000
 SAMPLE = 2_000
@@ -159,13 +161,21 @@ def _lookalikes(model: Broadcast[ToxicityModel]):
 def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    Term counts cover every labelled text; equal texts count once. Null labels, texts and
-    ids are left out. Without labels of both classes every text scores 0.
+    Uses all labels up to LABELS, and a random part of about that size beyond. Null labels,
+    texts and ids are left out. Without labels of both classes every text scores 0.
     """
     spark = docs.sparkSession
-    marked = (docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-              .where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
-              .select(F.lower("text").alias("text"), (F.col("toxic") == 1).alias("toxic")))
+    labels = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
+    sizes = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return spark.sparkContext.broadcast(ToxicityModel())
+    total = sum(sizes.values())
+    part = min(1.0, LABELS / total)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < LABELS).withColumn(
+        "fits", F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.when(
+            F.col("toxic"), math.ceil(part * sizes[True])).otherwise(math.ceil(part * sizes[False]))) < SAMPLE)
+    marked = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
+              .join(F.broadcast(chosen), "doc_id").select(F.lower("text").alias("text"), "toxic", "fits"))
     own = F.split("text", BETWEEN)
     # A term's contexts are told apart by the word before it, in 64 classes: copies of one
     # text bring no new context, however many there are.
@@ -196,11 +206,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
                 .orderBy(F.desc("good"), "term").limit(LOOKALIKES).toPandas()["term"])
     model = ToxicityModel(terms, frozenset(innocent) - terms)
 
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    sample = (marked.where(F.length("text") <= SAMPLE_CHARS)
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE)
-              .select("text", "toxic"))
-    measured = sample.select("toxic", _features(F.col("text"), spark.sparkContext.broadcast(model)).alias("f")).toPandas()
+    sample = marked.where(F.col("fits") & (F.length("text") <= SAMPLE_CHARS))
+    measured = sample.select("toxic", _features(
+        F.col("text"), spark.sparkContext.broadcast(model)).alias("f")).toPandas()
     if measured["toxic"].nunique() == 2:
         model.weights = _logistic(np.stack(measured["f"]), measured["toxic"].to_numpy(float))
     return spark.sparkContext.broadcast(model)
