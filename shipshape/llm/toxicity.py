@@ -40,7 +40,7 @@ REPORTING = frozenset(
     "said says say wrote writes called calls quote quoted quotes reported reports "
     "sagte sagt schrieb nannte zitat dit écrit appelé cite citation dijo dice escribió llamó cita".split())
 QUOTES = re.compile("[\"“”„«»]")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 
 def build_trie(terms: Iterable[str]) -> dict:
