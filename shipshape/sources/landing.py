@@ -6,12 +6,14 @@ format: comma separated, one header line, optional ``"`` quoting with ``""``
 for a quote, line feeds allowed inside quotes, and an empty field, ``""`` or
 ``NULL`` (quoted or not) meaning null.
 
-Records are recovered without reading a file in one task. A line starts a new
-record exactly when the number of quote characters on the lines before it (in
-the same file) is even, because every quoted field holds an even number of
-quote characters. That parity is a running sum (``operators.scan``); the
-record's first line number is a running maximum. Lines are then grouped per
-record, which bounds every group by one record.
+A quote opens a field only at its start; elsewhere in an unquoted field it is text.
+
+Records are recovered without reading a file in one task. Each line tells, on its own,
+whether it ends inside quotes when it starts outside them, and when it starts inside. So a
+line keeps that state, flips it or sets it, and the state before a line is the last one
+set, flipped once for every flip since: a running maximum and a running sum
+(``operators.scan``). A line that starts outside quotes starts a record. Lines are then
+grouped per record, which bounds every group by one record.
 """
 
 from __future__ import annotations
@@ -29,9 +31,15 @@ LANDING_TABLES = {
     "order_reviews": schemas.ORDER_REVIEWS,
 }
 
-# One field: a quoted run (doubled quotes inside) or unquoted text, preceded
-# by the start of the record or a comma.
-FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# The inside of a quoted field, and one field after the start of the record or a comma.
+INSIDE = r'(?:[^"]++|"")*+'
+PLAIN = r'(?!")[^,]*+'
+FIELD = rf'(?<=^|,)("{INSIDE}"|{PLAIN})'
+# Lines that end inside quotes, when they start outside or inside them. Text between a
+# closing quote and the next comma belongs to the (malformed) field.
+CLOSED = rf'(?:"{INSIDE}"[^,]*+|{PLAIN})'
+OPENS = rf'^(?:{CLOSED},)*+"{INSIDE}\z'
+STAYS = rf'^{INSIDE}(?:"[^,]*+(?:,{CLOSED}(?=,))*+,"{INSIDE})?\z'
 NULL_TOKENS = ("", '""', "NULL", '"NULL"')
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -60,10 +68,16 @@ def records(lines: DataFrame, stage: str = "landing", block: int = 1 << 16) -> D
     unquoted field values with null tokens as null), plus ``well_formed``,
     false when the text is not a sequence of plain and quoted fields.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    with_before = running(lines, quotes.cast("long"), "line_no", "sum", "_quotes_before",
-                          by=["file_path"], inclusive=False, block=block)
-    starts = F.when(F.col("_quotes_before") % 2 == 0, F.col("line_no"))
+    opens, stays = F.col("line").rlike(OPENS), F.col("line").rlike(STAYS)
+    judged = lines.withColumns({"_opens": opens, "_stays": stays})
+    flips = (F.col("_opens") & ~F.col("_stays")).cast("long")
+    flipped = running(judged, flips, "line_no", "sum", "_flips", by=["file_path"], inclusive=False, block=block)
+    # A line that sets the state notes it as if no flip had come before.
+    sets = F.when(F.col("_opens") == F.col("_stays"), F.col("line_no").cast("long") * 2 + (
+        F.col("_opens").cast("long") + F.col("_flips")) % 2)
+    with_before = running(flipped, sets, "line_no", "max", "_set", by=["file_path"], inclusive=False, block=block)
+    inside = (F.coalesce("_set", F.lit(0)) + F.col("_flips")) % 2
+    starts = F.when(inside == 0, F.col("line_no"))
     with_start = running(with_before, starts, "line_no", "max", "_start", by=["file_path"], block=block)
     grouped = (with_start.groupBy("file_path", "_start")
                .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")))

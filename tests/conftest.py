@@ -6,14 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from data_folder import data_dir
 from shipshape.session import DEFAULT_CONF
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shipshape-tests-")

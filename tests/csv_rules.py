@@ -9,17 +9,35 @@ import re
 NULLS = {"", '""', "NULL", '"NULL"'}
 
 
+def ends_inside(line: str, inside: bool) -> bool:
+    """Is a quoted field open at the end of ``line``? A quote opens one only at its start."""
+    i, start = 0, not inside
+    while i < len(line):
+        if inside:
+            i = line.find('"', i)
+            if i < 0:
+                return True
+            inside = line[i + 1:i + 2] == '"'
+            i += 2 if inside else 1
+            start = False
+        else:
+            inside = start and line[i] == '"'
+            start = line[i] == ","
+            i += 1
+    return inside
+
+
 def split_records(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
     """(first line number, text) of each record, header included."""
-    out, buf, start, quotes = [], [], None, 0
+    out, buf, start, inside = [], [], None, False
     for no, line in sorted(lines):
         if not buf:
             start = no
         buf.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
+        inside = ends_inside(line, inside)
+        if not inside:
             out.append((start, "\n".join(buf)))
-            buf, quotes = [], 0
+            buf = []
     if buf:
         out.append((start, "\n".join(buf)))
     return out
@@ -44,7 +62,7 @@ def split_fields(record: str) -> list[str] | None:
             i = k + 1
         else:
             j = i
-            while j < n and body[j] not in ',"':
+            while j < n and body[j] != ",":
                 j += 1
             fields.append(body[i:j])
             i = j

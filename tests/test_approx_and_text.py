@@ -9,7 +9,7 @@ import unicodedata
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from data_folder import data_dir
 from shipshape.plans import analytics_jobs as n
 
 SCALES = ["sf0.01", "odd"]

@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folder import data_dir
 from shipshape.operators import changes, kpi, star
 from shipshape.plans.daily_run import DailyRun
 from shipshape.sources import landing

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 import csv_rules
-from conftest import data_dir
+from data_folder import data_dir
 from oracle import assert_same_bag
 from shipshape.plans import ingest_jobs
 from shipshape.sources import landing
@@ -89,3 +89,28 @@ def test_blocked_scan_handles_records_across_blocks(spark):
     small = landing.records(lines, block=2)
     large = landing.records(lines)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+# Made-up staged lines: quotes inside unquoted fields, alone and in pairs, next to a quoted
+# message over two lines.
+STRAY_QUOTES = [
+    "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date",
+    'r1,o1,5,,tela 32" boa,2018-01-10',
+    "r2,o2,4,,ok,2018-01-10",
+    'r3,o3,4,,de 5" a 7",2018-01-10',
+    'r4,o4,3,,"duas, 9""',
+    'linhas",2018-01-10',
+    'r5,o5,2,a"b,"x",2018-01-10',
+    "r6,o6,1,,fim,2018-01-10",
+]
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
+def test_a_quote_inside_an_unquoted_field_is_text(spark, block):
+    path = "landing/order_reviews/2018-01-11/order_reviews-a1.csv"
+    lines = spark.createDataFrame([(path, i, line) for i, line in enumerate(STRAY_QUOTES, 1)],
+                                  "file_path string, line_no int, line string")
+    good, bad = landing.typed_records(landing.records(lines, block=block), "order_reviews")
+    assert bad.count() == 0
+    assert {r.review_id: r.review_comment_message for r in good.collect()} == {
+        "r1": 'tela 32" boa', "r2": "ok", "r3": 'de 5" a 7"', "r4": 'duas, 9"\nlinhas', "r5": "x", "r6": "fim"}

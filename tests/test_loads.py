@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from data_folder import data_dir
 from shipshape.plans import ingest_jobs
 from shipshape.sources import csv, loader
 from shipshape.sources.raw import raw_tables

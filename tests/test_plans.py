@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from data_folder import data_dir
 from shipshape.plans import analytics_jobs, audit_jobs, ingest_jobs, kpi_jobs, refresh_jobs
 
 ROOT = os.path.join(data_dir(), "sf0.001")

@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folder import data_dir
 from oracle import assert_same_bag
 from shipshape.plans import refresh_jobs as r
 from shipshape.sources.raw import raw_tables

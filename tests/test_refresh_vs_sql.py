@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from data_folder import data_dir
 from oracle import assert_same_bag
 from shipshape.plans import refresh_jobs as r
 

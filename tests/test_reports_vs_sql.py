@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from data_folder import data_dir
 from oracle import assert_same_bag
 from shipshape.plans import analytics_jobs as n
 from shipshape.plans import audit_jobs as a

@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from data_folder import data_dir
+from oracle import assert_same_bag
 from shipshape.operators import star
+from shipshape.plans import star_jobs
 from shipshape.plans.star_jobs import materialize_star
 from shipshape.sources.raw import raw_tables
 from shipshape.sources.warehouse import ANALYTICS, Warehouse
@@ -42,3 +44,9 @@ def test_dimensions_keep_every_attribute_combination(spark):
     want = raw.customers.select("customer_id", "customer_city", "customer_state").distinct().count()
     assert dim.count() == want
     assert dim.count() > dim.select("customer_id").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_calendar_coverage_matches_sql(spark, scale):
+    root = os.path.join(data_dir(), scale)
+    assert_same_bag(star_jobs.dim_date_coverage(spark, root), root, star_jobs.DIM_DATE_COVERAGE_SQL)
