@@ -9,6 +9,7 @@ stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipshape.operators import audit, star
 from shipshape.session import work_dir
@@ -51,6 +52,13 @@ BUILD_DIM_CUSTOMER_SQL = "SELECT DISTINCT customer_id, customer_city, customer_s
 BUILD_DIM_SELLER_SQL = "SELECT DISTINCT seller_id, seller_city, seller_state FROM shop_sellers"
 BUILD_DIM_PRODUCT_SQL = "SELECT DISTINCT product_id, product_category_name FROM shop_products"
 
+DIM_DATE_COVERAGE_SQL = """
+SELECT DATE '2016-01-01' AS min_date, DATE '2016-01-01' + 1199 AS max_date, CAST(1200 AS BIGINT) AS row_count,
+       (SELECT count(DISTINCT order_id) FROM shop_orders
+        WHERE CAST(order_purchase_timestamp AS DATE) NOT BETWEEN DATE '2016-01-01' AND DATE '2016-01-01' + 1199)
+       AS orders_outside
+"""
+
 BUILD_FACT_ORDERS_SQL = f"""
 WITH {FACT_CTE_SQL}
 SELECT order_id, customer_id, product_id, seller_id, order_status, order_purchase_timestamp,
@@ -97,6 +105,19 @@ def build_dim_product(spark: SparkSession, root: str) -> DataFrame:
     return _store_dimension(spark, root, "dim_product", lambda raw: star.dim_product(raw.products))
 
 
+def dim_date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar's first day, last day and size, and how many orders were bought on a
+    day outside it: trends leave those out."""
+    days = star.dim_date(spark)
+    # The calendar has as many rows as its ``days`` parameter says.
+    outside = (raw_tables(spark, root).orders
+               .select("order_id", F.to_date("order_purchase_timestamp").alias("date_key"))
+               .join(F.broadcast(days.select("date_key")), "date_key", "left_anti"))
+    return days.agg(F.min("date_key").alias("min_date"), F.max("date_key").alias("max_date"),
+                    F.count("*").alias("row_count")).withColumn(
+        "orders_outside", outside.agg(F.count_distinct("order_id")).scalar())
+
+
 def _store_fact(spark: SparkSession, root: str, layout: str, job: str) -> DataFrame:
     raw = raw_tables(spark, root)
     warehouse = Warehouse(spark, work_dir(spark, job))
