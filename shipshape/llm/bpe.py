@@ -211,3 +211,15 @@ def encode_text(text: Column, tokenizer: Broadcast[bytes]) -> Column:
 def decode_tokens(tokens: Column, tokenizer: Broadcast[bytes]) -> Column:
     """The text of a column that :func:`encode_text` made; null is empty."""
     return _udf(tokenizer, "string", lambda a: a.decode)(F.coalesce(tokens, F.lit(b"")))
+
+
+def encode_and_decode(text: Column, tokenizer: Broadcast[bytes]) -> Column:
+    """tokens as by :func:`encode_text` and decoded, the text read back from them, both
+    from one Python worker a task: two functions in a row would keep two in memory."""
+    @F.pandas_udf("tokens binary, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = automaton(tokenizer.value)
+        for batch in batches:
+            tokens = batch.map(own.encode)
+            yield pd.DataFrame({"tokens": tokens, "decoded": tokens.map(own.decode)})
+    return run(F.coalesce(text, F.lit("")))

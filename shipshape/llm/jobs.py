@@ -60,11 +60,11 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its tokens and of the text
     decoded from them."""
     tokenizer = bpe.load_tokenizer(spark)
-    encoded = corpus_table(spark, root, "documents").select(
-        "doc_id", bpe.encode_text(F.col("text"), tokenizer).alias("tokens"))
-    return encoded.withColumn("decoded", bpe.decode_tokens(F.col("tokens"), tokenizer)).select(
-        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = corpus_table(spark, root, "documents").select(
+        "doc_id", bpe.encode_and_decode(F.col("text"), tokenizer).alias("both"))
+    return both.select("doc_id", (F.octet_length("both.tokens") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("both.tokens", 256).alias("ids_sha256"),
+                       F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
