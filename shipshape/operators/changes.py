@@ -104,3 +104,28 @@ def status_funnel(current: DataFrame) -> DataFrame:
     status), for following orders through approval, shipping and delivery."""
     return current.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"),
                            "order_status").agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+def late_arrivals(late: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that were loaded late, each load_seq once. An order's redeliveries share its
+    id, so a filter on orders still reaches the scan."""
+    return late.dropDuplicates(["order_id", "load_seq"]).select(*columns)
+
+
+def order_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each order: its columns, version_no from 1, and the change_seq
+    that started it (null for the snapshot) and ended it (null if current).
+
+    Both numbers come from blocked scans, so an order with very many changes is not
+    sorted by one task.
+    """
+    steps = snapshot_versions(snapshot).unionByName(change_versions(distinct_changes(changes)))
+    # Reading backwards, the next change is the greatest negated number so far.
+    ended = running(steps.withColumn("_back", -F.col("change_seq")), F.col("_back"), "_back", "max", "_next",
+                    by=["order_id"], inclusive=False)
+    versions = ended.where(F.col("change_type") != "DELETE")
+    numbered = running(versions, F.lit(1), "change_seq", "sum", "version_no", by=["order_id"])
+    return numbered.select(
+        "order_id", F.col("version_no").cast("int"),
+        F.when(F.col("change_seq") != SNAPSHOT_SEQ, F.col("change_seq")).alias("from_seq"),
+        (-F.col("_next")).alias("to_seq"), *ORDER_COLUMNS[1:])

@@ -313,3 +313,33 @@ def trend_weekly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     weeks = days.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("date_key"))))
     return (with_rates(regroup(weeks, ["week_start"], ["perfect_order_flag"]), ["week_start"], PERFECT)
             .orderBy("week_start"))
+
+
+def perfect_breakdown(lines: DataFrame) -> DataFrame:
+    """Why rows are not perfect: their number and share per delivery and review outcome.
+
+    ``lines`` are flagged order lines with both delivery timestamps.
+    """
+    unknown = F.col("order_delivered_customer_date").isNull() | F.col("order_estimated_delivery_date").isNull()
+    delivered = F.coalesce(F.col("order_status") == flags.DELIVERED, F.lit(False))
+    delivery = (F.when(F.col("on_time_flag") == 1, "on_time").when(~delivered, "not_delivered")
+                .when(unknown, "undated").otherwise("late"))
+    review = (F.when(F.col("satisfied_flag") == 1, "satisfied")
+              .when(F.col("review_score").isNull(), "unreviewed").otherwise("unsatisfied"))
+    counts = lines.groupBy(delivery.alias("delivery_outcome"), review.alias("review_outcome")).agg(
+        F.count("*").alias("fact_rows"))
+    # At most twelve rows are left, one for each pair of outcomes.
+    return counts.withColumn("pct_of_rows", pct("fact_rows", F.sum("fact_rows").over(Window.partitionBy())))
+
+
+def monthly_restatement(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """How far each month's perfect rate moved between two monthly trends."""
+    def renamed(trend: DataFrame, prefix: str) -> DataFrame:
+        return trend.select("year", "month", *[F.col(c).alias(f"{prefix}_{c}") for c in (ROWS, "perfect_order_pct")])
+
+    both = renamed(published, "published").join(renamed(restated, "restated"), ["year", "month"], "full_outer")
+    change = F.round(F.col("restated_perfect_order_pct") - F.col("published_perfect_order_pct"), 2)
+    return both.select(
+        "year", "month", F.coalesce(f"published_{ROWS}", F.lit(0)).alias(f"published_{ROWS}"),
+        F.coalesce(f"restated_{ROWS}", F.lit(0)).alias(f"restated_{ROWS}"),
+        "published_perfect_order_pct", "restated_perfect_order_pct", change.alias("change_pct_points"))

@@ -84,3 +84,21 @@ def fact_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame,
     else:
         raise ValueError(f"unknown fact layout {layout!r}")
     return lines.select(*ids, *middle, *tail)
+
+
+def order_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Orders whose rows in two facts of one layout differ as bags, nulls equal.
+
+    Per order: its rows in each fact, and the rows of each without a counterpart in
+    the other (surplus_rows of ``stored``, missing_rows of ``expected``). Equal rows are
+    counted before anything is compared, so a busy order is spread over many tasks.
+    """
+    columns = stored.columns
+    both = (stored.select(*columns, F.lit(1).alias("_s"), F.lit(0).alias("_e"))
+            .unionAll(expected.select(*columns, F.lit(0), F.lit(1))))
+    rows = both.groupBy(*columns).agg(F.sum("_s").alias("_s"), F.sum("_e").alias("_e"))
+    return (rows.groupBy("order_id").agg(
+        F.sum("_s").alias("stored_rows"), F.sum("_e").alias("expected_rows"),
+        F.sum(F.greatest(F.col("_s") - F.col("_e"), F.lit(0))).alias("surplus_rows"),
+        F.sum(F.greatest(F.col("_e") - F.col("_s"), F.lit(0))).alias("missing_rows"))
+        .where("surplus_rows > 0 or missing_rows > 0"))

@@ -363,3 +363,24 @@ GROUP BY 1 ORDER BY 1"""
 def kpi_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Perfect rate per purchase week over the default calendar."""
     return kpi.trend_weekly(fact_of(spark, root), star.dim_date(spark))
+
+
+PERFECT_ORDER_BREAKDOWN_SQL = f"""
+WITH {FACT_CTE_SQL},
+judged AS (
+  SELECT CASE WHEN on_time_flag = 1 THEN 'on_time'
+              WHEN order_status IS DISTINCT FROM 'delivered' THEN 'not_delivered'
+              WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL THEN 'undated'
+              ELSE 'late' END AS delivery_outcome,
+         CASE WHEN satisfied_flag = 1 THEN 'satisfied' WHEN review_score IS NULL THEN 'unreviewed'
+              ELSE 'unsatisfied' END AS review_outcome
+  FROM fact)
+SELECT delivery_outcome, review_outcome, count(*) AS fact_rows,
+       {pct_sql('count(*)', '(SELECT count(*) FROM judged)')} AS pct_of_rows
+FROM judged GROUP BY 1, 2"""
+
+
+def perfect_order_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """What keeps orders from being perfect: late, undated or no delivery, a low score or none."""
+    raw = raw_tables(spark, root)
+    return kpi.perfect_breakdown(star.flagged_order_lines(raw.orders, raw.order_items, raw.order_reviews))

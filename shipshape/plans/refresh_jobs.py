@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.operators import changes as chg
-from shipshape.plans.star_jobs import pct_sql
+from shipshape.operators import kpi, star
+from shipshape.plans.kpi_jobs import KPI_TREND_MONTHLY_SQL, kpi_trend_monthly
+from shipshape.plans.star_jobs import CALENDAR_CTE_SQL, pct_sql
 from shipshape.session import work_dir
+from shipshape.schemas import ORDER_ITEMS, ORDER_REVIEWS
 from shipshape.sources.raw import raw_tables, table_path
 from shipshape.streaming import feed
 from shipshape.streaming.refresh import FactRefresh, OrderState
@@ -67,7 +70,7 @@ def orders_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _fact_dated_sql(orders_source: str) -> str:
+def _fact_dated_sql(orders_source: str, items: str = "order_items", reviews: str = "order_reviews") -> str:
     on_time = ("o.order_status = 'delivered' AND "
                "o.order_delivered_customer_date <= o.order_estimated_delivery_date")
     return f"""
@@ -80,8 +83,8 @@ def _fact_dated_sql(orders_source: str) -> str:
          CASE WHEN r.review_score >= 4 THEN 1 ELSE 0 END AS satisfied_flag,
          CASE WHEN {on_time} AND r.review_score >= 4 THEN 1 ELSE 0 END AS perfect_order_flag
   FROM {orders_source} o
-  JOIN order_items i ON o.order_id = i.order_id
-  LEFT JOIN order_reviews r ON o.order_id = r.order_id"""
+  JOIN {items} i ON o.order_id = i.order_id
+  LEFT JOIN {reviews} r ON o.order_id = r.order_id"""
 
 
 REFRESH_FACT_APPEND_SQL = f"""
@@ -189,7 +192,6 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     return chg.current_state(raw.orders, raw.order_changes).select(*chg.ORDER_COLUMNS)
 
 
-
 ORDER_STATUS_FUNNEL_SQL = f"""
 WITH {CURRENT_ORDERS_CTE_SQL}
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, order_status,
@@ -201,3 +203,106 @@ def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Current orders (snapshot merged with the change feed) per purchase
     month and status."""
     return chg.status_funnel(current_orders(spark, root))
+
+
+BUILD_ORDER_HISTORY_SQL = f"""
+WITH ch AS (SELECT DISTINCT * FROM order_changes),
+steps AS (
+  SELECT NULL AS from_seq, 'SNAPSHOT' AS change_type, s.* FROM (SELECT DISTINCT {ORDER_COLS_SQL} FROM shop_orders) s
+  UNION ALL SELECT change_seq, change_type, {ORDER_COLS_SQL} FROM ch),
+ended AS (
+  SELECT *, lead(from_seq) OVER (PARTITION BY order_id ORDER BY from_seq NULLS FIRST) AS to_seq FROM steps)
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY from_seq NULLS FIRST) AS INTEGER) AS version_no,
+       from_seq, to_seq, {ORDER_COLS_SQL.removeprefix("order_id, ")}
+FROM ended WHERE change_type <> 'DELETE'"""
+
+
+def build_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each order, so that orders can be read as of any change."""
+    raw = raw_tables(spark, root)
+    folder = f"{work_dir(spark, 'build_order_history')}/order_history"
+    chg.order_history(raw.orders, raw.order_changes).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _all_items(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_tables(spark, root)
+    return raw.order_items.unionByName(chg.late_arrivals(raw.late_order_items, ORDER_ITEMS.fieldNames()))
+
+
+def _all_reviews(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_tables(spark, root)
+    return raw.order_reviews.unionByName(chg.late_arrivals(raw.late_order_reviews, ORDER_REVIEWS.fieldNames()))
+
+
+ALL_LINES_CTE_SQL = f"""
+all_items AS (
+  SELECT * FROM order_items
+  UNION ALL SELECT {", ".join(ORDER_ITEMS.fieldNames())} FROM (SELECT DISTINCT * FROM late_order_items)),
+all_reviews AS (
+  SELECT * FROM order_reviews
+  UNION ALL SELECT {", ".join(ORDER_REVIEWS.fieldNames())} FROM (SELECT DISTINCT * FROM late_order_reviews))"""
+
+REFRESH_FACT_LATE_LINES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}, {ALL_LINES_CTE_SQL}
+{_fact_dated_sql('current_orders', 'all_items', 'all_reviews')}"""
+
+
+def refresh_fact_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Change-aware refresh that also rebuilds orders whose lines or reviews load after
+    them: the late rows are streamed beside the change feed, and touch their order."""
+    raw = raw_tables(spark, root)
+    refresh = FactRefresh(spark, work_dir(spark, "refresh_fact_late_lines"))
+    refresh.initialize(raw.orders, raw.order_items, raw.order_reviews)
+    refresh.run(table_path(root, "order_changes"), lambda: _all_items(spark, root), lambda: _all_reviews(spark, root),
+                touch_paths=[table_path(root, "late_order_items"), table_path(root, "late_order_reviews")])
+    return refresh.current_fact()
+
+
+def complete_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact over current orders with all lines and reviews, late ones too (no state kept)."""
+    return star.fact_orders(current_orders(spark, root), _all_items(spark, root), _all_reviews(spark, root),
+                            layout="dates")
+
+
+REPAIR_APPENDED_FACT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}, {ALL_LINES_CTE_SQL},
+stored AS ({_fact_dated_sql('shop_orders')} UNION ALL {_fact_dated_sql('ch')}),
+expected AS ({_fact_dated_sql('current_orders', 'all_items', 'all_reviews')}),
+surplus AS (SELECT order_id, count(*) AS n FROM (SELECT * FROM stored EXCEPT ALL SELECT * FROM expected) GROUP BY 1),
+missing AS (SELECT order_id, count(*) AS n FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM stored) GROUP BY 1)
+SELECT order_id, (SELECT count(*) FROM stored s WHERE s.order_id = d.order_id) AS stored_rows,
+       (SELECT count(*) FROM expected e WHERE e.order_id = d.order_id) AS expected_rows,
+       coalesce(surplus.n, 0) AS surplus_rows, coalesce(missing.n, 0) AS missing_rows
+FROM (SELECT order_id FROM surplus UNION SELECT order_id FROM missing) d
+LEFT JOIN surplus USING (order_id) LEFT JOIN missing USING (order_id)"""
+
+
+def repair_appended_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Find and repair the orders whose rows in the append-only fact are outdated, doubled
+    or missing; one row per repaired order."""
+    appended = _refresh(spark, root, "append", "repair_appended_fact")
+    return appended.repair(f"{appended.root}-repaired", complete_fact(spark, root))[1]
+
+
+KPI_MONTHLY_RESTATEMENT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}, {ALL_LINES_CTE_SQL}, {CALENDAR_CTE_SQL},
+final AS ({_fact_dated_sql('current_orders', 'all_items', 'all_reviews')}),
+restated AS (
+  SELECT c.year, c.month, count(*) AS total_orders,
+         {pct_sql('sum(f.perfect_order_flag)', 'count(*)')} AS perfect_order_pct
+  FROM final f JOIN calendar c ON f.order_date = c.date_key GROUP BY 1, 2),
+published AS ({KPI_TREND_MONTHLY_SQL})
+SELECT year, month, coalesce(p.total_orders, 0) AS published_total_orders,
+       coalesce(r.total_orders, 0) AS restated_total_orders,
+       p.perfect_order_pct AS published_perfect_order_pct, r.perfect_order_pct AS restated_perfect_order_pct,
+       round(r.perfect_order_pct - p.perfect_order_pct, 2) AS change_pct_points
+FROM published p FULL JOIN restated r USING (year, month)"""
+
+
+def kpi_monthly_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's published perfect-order percentage moves once later order
+    changes, lines and reviews are in."""
+    restated = complete_fact(spark, root).withColumnRenamed("order_date", "order_purchase_timestamp")
+    return kpi.monthly_restatement(kpi_trend_monthly(spark, root),
+                                   kpi.trend_monthly(restated, star.dim_date(spark)))

@@ -26,6 +26,8 @@ def pct_sql(part: str, whole: str) -> str:
 ON_TIME_SQL = ("o.order_status = 'delivered' AND "
                "o.order_delivered_customer_date <= o.order_estimated_delivery_date")
 
+STAR_TABLES = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_orders")
+
 # The order-line fact (status layout) over the raw tables, as a CTE.
 FACT_CTE_SQL = f"""
 fact AS (
@@ -140,8 +142,8 @@ def materialize_star(spark: SparkSession, root: str, warehouse: Warehouse,
                      calendar_days: int = star.DEFAULT_CALENDAR_DAYS) -> DataFrame:
     """Build the analytics layer into ``warehouse`` and audit it with row counts.
 
-    Dimensions are created once (a rerun keeps them), the fact is replaced on
-    every run. Raw tables stay in their own namespace (``root``).
+    Every run replaces all five tables, so ids that are new in the raw tables reach
+    the reports. Raw tables stay in their own namespace (``root``).
     """
     raw = raw_tables(spark, root)
     dims = {
@@ -150,15 +152,23 @@ def materialize_star(spark: SparkSession, root: str, warehouse: Warehouse,
         "dim_product": star.dim_product(raw.products),
         "dim_date": star.dim_date(spark, calendar_start, calendar_days),
     }
-    stored = {name: warehouse.save(df, ANALYTICS, name, mode="ignore") for name, df in dims.items()}
+    stored = {name: warehouse.save(df, ANALYTICS, name, mode="overwrite") for name, df in dims.items()}
     stored["fact_orders"] = warehouse.save(
         star.fact_orders(raw.orders, raw.order_items, raw.order_reviews), ANALYTICS, "fact_orders",
         mode="overwrite")
     return audit.row_counts(stored)
 
 
+def rerun_star(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Build the analytics layer again over grown raw tables; per stored table, its rows
+    before (first_row_count) and after (row_count)."""
+    before = [F.lit(value) for name in STAR_TABLES
+              for value in (name, warehouse.table(ANALYTICS, name).count())]
+    return materialize_star(spark, root, warehouse).select(
+        "tbl", F.create_map(*before)[F.col("tbl")].cast("long").alias("first_row_count"), "row_count")
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the whole analytics layer, then count its tables."""
     warehouse = Warehouse(spark, work_dir(spark, "build_star_schema"))
     return materialize_star(spark, root, warehouse)
-

@@ -57,6 +57,11 @@ ORDER_CHANGES = _schema(
     ("change_seq", L), ("change_type", S), ("changed_at", TS), *[(f.name, f.dataType) for f in ORDERS.fields],
 )
 
+# Order lines and reviews loaded after their order: load_seq numbers the arrivals of each table.
+LATE_ORDER_ITEMS = _schema(("load_seq", L), ("loaded_at", TS), *[(f.name, f.dataType) for f in ORDER_ITEMS.fields])
+LATE_ORDER_REVIEWS = _schema(("load_seq", L), ("loaded_at", TS),
+                             *[(f.name, f.dataType) for f in ORDER_REVIEWS.fields])
+
 # Raw lines of staged CSV files waiting to be loaded.
 LANDING_LINES = _schema(("file_path", S), ("line_no", I), ("line", S))
 

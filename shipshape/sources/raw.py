@@ -18,12 +18,16 @@ DEFAULT_LAYOUT = {
     "products": "shop_products",
     "order_changes": "order_changes",
     "landing_files": "landing_files",
+    "late_order_items": "late_order_items",
+    "late_order_reviews": "late_order_reviews",
 }
 
 SCHEMAS = {
     **schemas.RAW_SCHEMAS,
     "order_changes": schemas.ORDER_CHANGES,
     "landing_files": schemas.LANDING_LINES,
+    "late_order_items": schemas.LATE_ORDER_ITEMS,
+    "late_order_reviews": schemas.LATE_ORDER_REVIEWS,
 }
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipshape import schemas
 from shipshape.operators.changes import with_previous_max
@@ -29,9 +30,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the change feed stored as Parquet under ``path``
-    (a folder receiving new files, or a single file)."""
-    reader = spark.readStream.schema(schemas.ORDER_CHANGES)
+    """A streaming read of the change feed stored as Parquet under ``path``."""
+    return read_arrivals(spark, path, schemas.ORDER_CHANGES, max_files_per_trigger)
+
+
+def read_arrivals(spark: SparkSession, path: str, schema: T.StructType | str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of Parquet rows under ``path`` (a folder receiving new
+    files, or a single file)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
@@ -84,6 +91,14 @@ def daily_change_counts(spark: SparkSession, feed_path: str, work: str,
     lag = F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # Read the feed and its redelivery state once, not once for every result.
+        batch = batch.persist()
+        try:
+            count_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         carry = _carried_max(session, marks_path, F.col("batch_id") < batch_id)
         marked = with_previous_max(batch, carry)

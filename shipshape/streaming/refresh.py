@@ -37,7 +37,7 @@ from shipshape.operators import kpi, star
 from shipshape.schemas import FACT_DATES_COLUMNS, FLAG_COLUMNS
 from shipshape.sources.layout import rows_of_orders
 from shipshape.sources.warehouse import path_exists
-from shipshape.streaming.feed import read_changes, run_available
+from shipshape.streaming.feed import read_arrivals, read_changes, run_available
 
 BATCH = "batch_id"
 INITIAL_BATCH = -1
@@ -186,10 +186,10 @@ class FactRefresh:
             max_files_per_trigger: int | None = None, touch_paths: list[str] | None = None) -> None:
         """Consume the feed's new changes (if any) and stop.
 
-        In changes mode, ``touch_paths`` are folders where loaders publish the
-        order ids of lines and reviews that arrived after their order
-        (``publish_touches``); those orders are rebuilt too, so a late line
-        or review reaches the fact.
+        In changes mode, ``touch_paths`` hold the order ids of lines and reviews
+        that arrived after their order: the late rows themselves, or what their
+        loader published (``publish_touches``). Those orders are rebuilt too, so a
+        late line or review reaches the fact.
         """
         stream = read_changes(self.spark, feed_path, max_files_per_trigger)
         if self.mode == "append":
@@ -199,7 +199,7 @@ class FactRefresh:
             stream = stream.select("order_id", F.struct(*change_cols).alias("change"))
             change_type = stream.schema["change"].dataType
             for path in touch_paths:
-                touches = (self.spark.readStream.schema("order_id string").parquet(path)
+                touches = (read_arrivals(self.spark, path, "order_id string")
                            .select("order_id", F.lit(None).cast(change_type).alias("change")))
                 stream = stream.unionByName(touches)
 
@@ -240,25 +240,36 @@ class FactRefresh:
         """The latest ``n`` runs (skipped ones included), newest first."""
         return self._read("runs").orderBy(F.desc("started_at")).limit(n)
 
-    def compact(self, target: str) -> "FactRefresh":
+    def repair(self, target: str, expected: DataFrame) -> tuple["FactRefresh", DataFrame]:
+        """Start a repaired copy of this refresh at ``target``: orders whose rows
+        differ from those in ``expected`` get the expected ones, all others keep
+        theirs. Returns the new refresh and what differed (``star.order_differences``)."""
+        path = f"{target.rstrip('/')}-differences"
+        star.order_differences(self.current_fact(), expected).write.parquet(path)
+        found = self.spark.read.parquet(path)
+        wrong = found.select("order_id")
+        fact = (self.current_fact().join(wrong, "order_id", "left_anti")
+                .unionByName(expected.join(wrong, "order_id", "left_semi")))
+        return self.compact(target, fact), found
+
+    def compact(self, target: str, fact: DataFrame | None = None) -> "FactRefresh":
         """Start a compacted copy of this refresh at ``target`` (a new folder):
-        the current fact rows, each order's newest version and the summed
-        headline counts as batch -1, and a copy of the stream checkpoint, so
-        refreshing continues from the same position there. Returns the new
-        refresh; the old folder is left as it is."""
+        the current fact rows (or ``fact`` in their place), each order's newest
+        version and the headline counts as batch -1, and a copy of the stream
+        checkpoint, so refreshing continues from the same position there. Returns
+        the new refresh; the old folder is left as it is."""
         new = FactRefresh(self.spark, target, self.mode, self.order_buckets)
         if path_exists(self.spark, new.root):
             raise FileExistsError(new.root)
-        new._write(self.current_fact(), "fact", INITIAL_BATCH)
+        new._write(self.current_fact() if fact is None else fact, "fact", INITIAL_BATCH)
         if self.mode == "changes":
             new._write(chg.latest_versions(self._read("versions").drop(BATCH)), "versions", INITIAL_BATCH)
-        totals = self._read("kpi_deltas").agg(F.sum(kpi.ROWS).cast("long").alias(kpi.ROWS),
-                                              *[F.sum(f).cast("long").alias(f) for f in FLAG_COLUMNS])
-        new._write(totals, "kpi_deltas", INITIAL_BATCH)
+        new._write(_sums(new._read("fact")), "kpi_deltas", INITIAL_BATCH)
         if path_exists(self.spark, self.path("checkpoint")):
             _copy_folder(self.spark, self.path("checkpoint"), new.path("checkpoint"))
         return new
 
+
 def _copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a folder with the Hadoop file system API (works across stores)."""
     jvm = spark.sparkContext._jvm

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("shop_orders", "order_items", "order_reviews", "shop_customers", "shop_sellers",
-          "shop_products", "order_changes", "landing_files")
+          "shop_products", "order_changes", "landing_files", "late_order_items", "late_order_reviews")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -20,6 +20,11 @@ CASES = {
     "dedup": (r.change_feed_dedup, r.CHANGE_FEED_DEDUP_SQL),
     "late": (r.late_change_report, r.LATE_CHANGE_REPORT_SQL),
     "daily_counts": (r.change_counts_daily_stream, r.CHANGE_COUNTS_DAILY_STREAM_SQL),
+    "order_history": (r.build_order_history, r.BUILD_ORDER_HISTORY_SQL),
+    "late_lines": (r.refresh_fact_late_lines, r.REFRESH_FACT_LATE_LINES_SQL),
+    "complete_fact": (r.complete_fact, r.REFRESH_FACT_LATE_LINES_SQL),
+    "repair_appended": (r.repair_appended_fact, r.REPAIR_APPENDED_FACT_SQL),
+    "restatement": (r.kpi_monthly_restatement, r.KPI_MONTHLY_RESTATEMENT_SQL),
     "status_funnel": (r.order_status_funnel, r.ORDER_STATUS_FUNNEL_SQL),
 }
 

@@ -62,6 +62,7 @@ CASES = {
     "clean_messages": (n.review_messages_clean, n.REVIEW_MESSAGES_CLEAN_SQL),
     "term_frequencies": (n.review_term_frequencies, n.REVIEW_TERM_FREQUENCIES_SQL),
     "category_variants": (n.category_spelling_variants, n.CATEGORY_SPELLING_VARIANTS_SQL),
+    "perfect_breakdown": (k.perfect_order_breakdown, k.PERFECT_ORDER_BREAKDOWN_SQL),
     "trend_weekly": (k.kpi_trend_weekly, k.KPI_TREND_WEEKLY_SQL),
     "promise_accuracy": (n.delivery_promise_accuracy, n.DELIVERY_PROMISE_ACCURACY_SQL),
     "route_lateness": (n.seller_route_lateness, n.SELLER_ROUTE_LATENESS_SQL),
