@@ -87,7 +87,7 @@ class DailyRun:
             # New since the fact last absorbed them, not since this run started:
             # a run stopped after loading or merging is caught up by the next one.
             seen_version = absorbed_versions.agg(F.max("max_version")).first()[0]
-            absorbed_files = self.fact._read("absorbed_files")
+            absorbed_files = self.fact._read("absorbed_files", before=last + 1)
             new_files = loaded_files.join(absorbed_files.select(loader.FILE_KEY), loader.FILE_KEY, "left_anti")
             new_versions = versions.where(F.col(BATCH) > seen_version)
             touched = new_versions.select("order_id")
@@ -107,7 +107,7 @@ class DailyRun:
             # Record what the fact now contains; written last, so a stop before
             # this point only makes the next run rebuild the same orders again.
             self.fact._write(versions.agg(F.max(BATCH).alias("max_version")), "absorbed_versions", fact_batch)
-            self.fact._write(loaded_files, "absorbed_files", fact_batch)
+            self.fact._write(new_files, "absorbed_files", fact_batch)
         state = "SKIPPED" if fact_batch is None else "SUCCEEDED"
         (self.spark.createDataFrame(
             [(started, _now(), state, *counts)],

@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 NULL_TOKENS = ("", "NULL")
 
-# Tables whose text fields may hold line breaks; only their files are read as
-# whole files (multiLine), the others split across tasks.
-MULTI_LINE_TABLES = frozenset({"order_reviews"})
-
 
 def csv_options(multi_line: bool) -> dict[str, str]:
     return {

@@ -18,6 +18,9 @@ grouped per record, which bounds every group by one record.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,44 +118,36 @@ def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return typed, value.isNull() | typed.isNotNull()
 
 
-def typed_records(recs: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split one table's records into typed rows and rejects.
-
-    Rows: file_path, line_no and the table's columns. Rejects: file_path,
-    line_no, table_name, record and reason (``field_count``, ``malformed`` or
-    ``bad_value``).
-    """
+def _typed(table: str) -> tuple[list[Column], Column]:
+    """The typed columns of a record of ``table`` and why it is rejected (null if it is good)."""
     schema = LANDING_TABLES[table]
-    mine = recs.where(F.col("table_name") == table)
-    n = len(schema.fields)
-    typed, oks = [], []
-    for i, field in enumerate(schema.fields):
-        value, ok = _convert(F.col("fields")[i], field.dataType)
-        typed.append(value.alias(field.name))
-        oks.append(ok)
-    values_ok = oks[0]
-    for ok in oks[1:]:
-        values_ok = values_ok & ok
+    converted = [_convert(F.get("fields", F.lit(i)), field.dataType) for i, field in enumerate(schema.fields)]
     reason = (F.when(~F.col("well_formed"), "malformed")
-              .when(F.size("fields") != n, "field_count")
-              .when(~values_ok, "bad_value"))
-    checked = mine.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select("file_path", "line_no", *typed)
-    bad = checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "table_name", "record",
-                                                           "reason")
-    return good, bad
+              .when(F.size("fields") != len(converted), "field_count")
+              .when(~reduce(and_, [ok for _, ok in converted]), "bad_value"))
+    return [value.alias(field.name) for (value, _), field in zip(converted, schema.fields)], reason
+
+
+def good_records(recs: DataFrame, table: str) -> DataFrame:
+    """file_path, line_no and the typed columns of the records that fit ``table``."""
+    columns, reason = _typed(table)
+    return recs.where((F.col("table_name") == table) & reason.isNull()).select("file_path", "line_no", *columns)
+
+
+def bad_records(recs: DataFrame) -> DataFrame:
+    """Records that do not fit the table of their folder: file_path, line_no, table_name,
+    record and reason (``field_count``, ``malformed``, ``bad_value`` or ``unknown_table``)."""
+    reason = reduce(lambda done, table: done.when(F.col("table_name") == table, _typed(table)[1]),
+                    LANDING_TABLES, F.when(F.col("table_name").isNull(), "unknown_table"))
+    return (recs.withColumn("reason", reason.otherwise("unknown_table")).where(F.col("reason").isNotNull())
+            .select("file_path", "line_no", "table_name", "record", "reason"))
 
 
 def parsed(lines: DataFrame, table: str, stage: str = "landing") -> DataFrame:
     """Typed rows of one table's staged files."""
-    return typed_records(records(lines, stage), table)[0]
+    return good_records(records(lines, stage), table)
 
 
 def rejects(lines: DataFrame, stage: str = "landing") -> DataFrame:
     """Records of all staged tables that do not fit their raw schema."""
-    recs = records(lines, stage)
-    parts = [typed_records(recs, table)[1] for table in LANDING_TABLES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return bad_records(records(lines, stage)).where(F.col("table_name").isin(*LANDING_TABLES))

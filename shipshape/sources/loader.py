@@ -11,7 +11,8 @@ skipped.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from shipshape.sources.warehouse import RAW, Warehouse
 FILE_KEY = "_file_key"
 MANIFEST = "_loaded_files"
 QUARANTINE = "_quarantine"
+WRITER_LINES = 1_000_000
 
 
 def _now() -> dt.datetime:
@@ -35,16 +37,20 @@ def file_key(path_col: str) -> F.Column:
     return F.sha2(F.col(path_col), 256)
 
 
-def path_key(path: str) -> str:
-    """The same key computed for one path outside Spark."""
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()
-
-
-def _write_by_file(df: DataFrame, path: str) -> None:
+def _write_partitions(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(FILE_KEY).parquet(path))
 
 
+def _write_by_file(df: DataFrame, path: str, *unstored: str) -> None:
+    """Write rows (with file_path and line_no) to the partition of their file, one output
+    file for every WRITER_LINES lines: output grows with the data, not with the number of
+    tasks, and a large file has many writers."""
+    _write_partitions(df.withColumn(FILE_KEY, file_key("file_path"))
+                      .repartition(F.col(FILE_KEY), F.floor(F.col("line_no") / WRITER_LINES))
+                      .drop(*unstored), path)
+
+
 def _manifest(warehouse: Warehouse) -> DataFrame | None:
     return warehouse.table(RAW, MANIFEST) if warehouse.exists(RAW, MANIFEST) else None
 
@@ -78,38 +84,46 @@ def raw_table(warehouse: Warehouse, table: str, with_key: bool = False) -> DataF
     return df.select(*cols, FILE_KEY) if with_key else df.select(*cols)
 
 
+def _read_csv_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of staged CSV files. Those without a line break inside quotes are split across
+    tasks; each of the others is read as a whole."""
+    breaks = (spark.read.text(paths).where(F.col("value").rlike(landing.OPENS))
+              .select(F.col("_metadata.file_path").alias("file_path")).distinct())
+    whole = {row.file_path for row in breaks.collect()}
+    parts = [csv.read_staged_csv(spark, found, schema, multi_line) for multi_line, found in (
+        (True, [p for p in paths if p in whole]), (False, [p for p in paths if p not in whole])) if found]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path: str,
-                   reload: bool = False, multi_line: bool | None = None) -> DataFrame:
+                   reload: bool = False) -> DataFrame:
     """COPY INTO for one raw table: load the staged CSV files under ``path``
     that are not in the manifest yet; ``reload`` first empties the table and
     forgets its loaded files (TRUNCATE + COPY). Returns the manifest rows of
     the files loaded by this call (file, table_name, rows_loaded, rows_rejected).
     """
-    schema = schemas.RAW_SCHEMAS[table]
-    if multi_line is None:
-        multi_line = table in csv.MULTI_LINE_TABLES
     target = warehouse.path(RAW, table)
     files = csv.list_files(spark, path).select(F.col("path").alias("file_path"))
     manifest = None if reload else _manifest(warehouse)
     if manifest is not None:
         done = manifest.where(F.col("table_name") == table).select("file_path")
         files = files.join(done, "file_path", "left_anti")
-    # A short list of file paths drives the read; nothing else leaves the cluster.
+    # Spark's own file index holds the paths of a read on the driver, too.
     new_paths = [r.file_path for r in files.collect()]
     if not new_paths:
         return spark.createDataFrame([], "file_path string, table_name string, rows_loaded bigint, "
                                          "rows_rejected bigint")
-    rows = csv.read_staged_csv(spark, new_paths, schema, multi_line).withColumn(FILE_KEY, file_key("source_file"))
+    rows = _read_csv_files(spark, new_paths, schemas.RAW_SCHEMAS[table]).withColumn(FILE_KEY, file_key("source_file"))
     if reload:
         # TRUNCATE: replace the whole table, whatever the session's overwrite mode.
         (rows.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(FILE_KEY).parquet(target))
     else:
-        _write_by_file(rows.drop("source_file"), target)
-    keys = spark.createDataFrame([(p, path_key(p)) for p in new_paths], f"file_path string, {FILE_KEY} string")
-    # Only the new files' partitions are read (partition pruning on the key list).
-    counts = (warehouse.table(RAW, table, stored_schema(table))
-              .where(F.col(FILE_KEY).isin([path_key(p) for p in new_paths]))
+        _write_partitions(rows.drop("source_file"), target)
+    keys = spark.createDataFrame([(p,) for p in new_paths], "file_path string").withColumn(
+        FILE_KEY, file_key("file_path"))
+    # Only the new files' partitions are read (dynamic partition pruning).
+    counts = (warehouse.table(RAW, table, stored_schema(table)).join(keys, FILE_KEY, "left_semi")
               .groupBy(FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded")))
     entries = (keys.join(counts, FILE_KEY, "left")
                .select("file_path", F.lit(table).alias("table_name"),
@@ -135,35 +149,29 @@ def load_landing_lines(spark: SparkSession, warehouse: Warehouse, lines: DataFra
     manifest = _manifest(warehouse)
     if manifest is not None:
         lines = lines.join(manifest.select("file_path").distinct(), "file_path", "left_anti")
-    staged = warehouse.save(landing.records(lines, stage), "staging",
-                            f"landing_records_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}",
-                            mode="overwrite")
-    counts = []
+    # The assembled records are kept for this load only, in a folder of its own.
+    staging = f"landing_records_{uuid.uuid4().hex}"
+    staged = warehouse.save(landing.records(lines, stage), "staging", staging)
     for table in landing.LANDING_TABLES:
-        good, bad = landing.typed_records(staged, table)
-        _write_by_file(good.withColumn(FILE_KEY, file_key("file_path")).drop("line_no"),
-                       warehouse.path(RAW, table))
-        _write_by_file(bad.withColumn(FILE_KEY, file_key("file_path")), warehouse.path(RAW, QUARANTINE))
-        counts.append(good.groupBy("file_path").agg(F.count(F.lit(1)).alias("loaded"))
-                      .withColumn("rejected", F.lit(0).cast("long")))
-        counts.append(bad.groupBy("file_path").agg(F.count(F.lit(1)).alias("rejected"))
-                      .withColumn("loaded", F.lit(0).cast("long")))
-    unknown = staged.where(~F.col("table_name").isin(*landing.LANDING_TABLES))
-    _write_by_file(unknown.select("file_path", "line_no", "table_name", "record",
-                                  F.lit("unknown_table").alias("reason"))
-                   .withColumn(FILE_KEY, file_key("file_path")), warehouse.path(RAW, QUARANTINE))
-    counts.append(unknown.groupBy("file_path").agg(F.count(F.lit(1)).alias("rejected"))
-                  .withColumn("loaded", F.lit(0).cast("long")))
-    per_file = counts[0]
-    for c in counts[1:]:
-        per_file = per_file.unionByName(c)
+        _write_by_file(landing.good_records(staged, table), warehouse.path(RAW, table), "line_no")
+    bad = landing.bad_records(staged)
+    _write_by_file(bad, warehouse.path(RAW, QUARANTINE))
+    per_file = (staged.select("file_path", F.lit(1).alias("read"), F.lit(0).alias("bad"))
+                .unionAll(bad.select("file_path", F.lit(0), F.lit(1)))
+                .groupBy("file_path").agg((F.sum("read") - F.sum("bad")).alias("rows_loaded"),
+                                          F.sum("bad").alias("rows_rejected")))
     files = lines.select("file_path").distinct().select(
         "file_path", landing.table_of(F.col("file_path"), stage).alias("table_name"))
-    entries = (files.join(per_file.groupBy("file_path").agg(F.sum("loaded").alias("rows_loaded"),
-                                                           F.sum("rejected").alias("rows_rejected")),
-                          "file_path", "left")
+    entries = (files.join(per_file, "file_path", "left")
                .select("file_path", "table_name",
                        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
                        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")))
     _record_files(warehouse, entries)
+    _drop_staging(spark, warehouse.path("staging", staging))
     return warehouse.table(RAW, MANIFEST).select("file_path", "table_name", "rows_loaded", "rows_rejected")
+
+
+def _drop_staging(spark: SparkSession, path: str) -> None:
+    """Remove the staging folder that this load has created."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -110,7 +110,8 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark, block):
     path = "landing/order_reviews/2018-01-11/order_reviews-a1.csv"
     lines = spark.createDataFrame([(path, i, line) for i, line in enumerate(STRAY_QUOTES, 1)],
                                   "file_path string, line_no int, line string")
-    good, bad = landing.typed_records(landing.records(lines, block=block), "order_reviews")
+    recs = landing.records(lines, block=block)
+    good, bad = landing.good_records(recs, "order_reviews"), landing.bad_records(recs)
     assert bad.count() == 0
     assert {r.review_id: r.review_comment_message for r in good.collect()} == {
         "r1": 'tela 32" boa', "r2": "ok", "r3": 'de 5" a 7"', "r4": 'duas, 9"\nlinhas', "r5": "x", "r6": "fim"}

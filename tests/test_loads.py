@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from data_folder import data_dir
+from shipshape import schemas
 from shipshape.plans import ingest_jobs
 from shipshape.sources import csv, loader
 from shipshape.sources.raw import raw_tables
@@ -119,3 +120,27 @@ def test_load_retried_after_a_crash_before_the_manifest(spark, monkeypatch):
     for table in ("orders", "order_items", "order_reviews", loader.QUARANTINE):
         assert sorted(map(tuple, crashed.table(RAW, table).collect()), key=repr) == \
             sorted(map(tuple, clean.table(RAW, table).collect()), key=repr), table
+
+
+@pytest.mark.parametrize("table, column", [("customers", "customer_city"), ("orders", "order_status")])
+def test_line_breaks_survive_in_every_table(spark, table, column):
+    names = schemas.RAW_SCHEMAS[table].fieldNames()
+    stage = tempfile.mkdtemp(prefix="stage-")
+    # Values made up for the test: one file with a line break inside quotes, one without.
+    for file, value in (("a.csv", '"two\nlines, ""quoted"""'), ("b.csv", "one 5\" line")):
+        row = ",".join(value if name == column else "" for name in names)
+        _write(stage, file, ",".join(names) + "\n" + row + "\n")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert {r.rows_loaded for r in loader.load_csv_table(spark, wh, table, stage).collect()} == {1}
+    want = {'two\nlines, "quoted"', 'one 5" line'}
+    assert {r[column] for r in loader.raw_table(wh, table).collect()} == want
+    loader.load_csv_table(spark, wh, table, stage, reload=True)
+    assert {r[column] for r in loader.raw_table(wh, table).collect()} == want
+
+
+def test_a_load_leaves_one_output_file_per_staged_file_and_no_staging(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loader.load_landing_lines(spark, wh, raw_tables(spark, os.path.join(data_dir(), "sf0.01")).landing_files)
+    for folder, _, files in os.walk(wh.path(RAW, "orders")):
+        assert len([f for f in files if f.endswith(".parquet")]) <= 1, folder
+    assert os.listdir(os.path.join(wh.root, "staging")) == []
