@@ -31,6 +31,9 @@ TERMS = 5_000
 LOOKALIKES = 100_000
 SAMPLE = 2_000
 SAMPLE_CHARS = 20_000
+# Toxic texts that must hold a term, and the relative error of counted contexts.
+TERM_TEXTS = 5
+SKETCH_ERROR = 0.2
 # Terms shorter than this must be spelled exactly; longer ones may have one slip.
 FUZZY_CHARS = 5
 EDITS = 1
@@ -177,15 +180,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     marked = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
               .join(F.broadcast(chosen), "doc_id").select(F.lower("text").alias("text"), "toxic", "fits"))
     own = F.split("text", BETWEEN)
-    # A term's contexts are told apart by the word before it, in 64 classes: copies of one
-    # text bring no new context, however many there are.
+    # A term's contexts are told apart by the word before it: copies of one text bring no new
+    # context, however many there are. Sketches count them in a few bytes a term. One long
+    # text can hold a word of its own in many contexts, so several texts must have the term.
     pairs = F.arrays_zip(own.alias("term"), F.concat(F.array(F.lit("")), own).alias("before"))
-    placed = marked.select("toxic", F.explode(pairs).alias("w"))
-    spot = F.call_function("shiftleft", F.lit(1).cast("long"),
-                           F.pmod(F.xxhash64("w.before"), F.lit(64)).cast("int"))
+    text_class = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("text"), F.lit(64)).cast("int"))
+    placed = marked.select("toxic", text_class.alias("text_class"), F.explode(pairs).alias("w"))
     contexts = placed.where("length(w.term) > 2").groupBy(F.col("w.term").alias("term")).agg(
-        F.bit_count(F.coalesce(F.bit_or(F.when(F.col("toxic"), spot)), F.lit(0))).alias("bad"),
-        F.bit_count(F.coalesce(F.bit_or(F.when(~F.col("toxic"), spot)), F.lit(0))).alias("good"))
+        F.approx_count_distinct(F.when(F.col("toxic"), F.col("w.before")), SKETCH_ERROR).alias("bad"),
+        F.approx_count_distinct(F.when(~F.col("toxic"), F.col("w.before")), SKETCH_ERROR).alias("good"),
+        F.bit_count(F.coalesce(F.bit_or(F.when(F.col("toxic"), F.col("text_class"))), F.lit(0))).alias("texts"))
     contexts = stored(contexts.where("bad + good > 1"))
     totals = contexts.agg(F.count("*").alias("terms"), F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
     if not totals.bad or not totals.good:
@@ -196,7 +200,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     share = (F.col("bad") - 0.01) / (F.col("bad") + F.col("good"))
     surprise = (F.col("bad") + F.col("good")) * (
         share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base)))
-    lexicon = (contexts.where(F.col("bad") > 9 * F.col("good"))
+    lexicon = (contexts.where((F.col("bad") > 9 * F.col("good")) & (F.col("texts") >= TERM_TEXTS))
                .where(surprise > math.log(10 * totals.terms)).orderBy(F.desc(surprise), "term")
                .limit(TERMS).select("term").toPandas()["term"])
     terms = frozenset(lexicon)
