@@ -93,3 +93,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert scores[500] == scores[501] < 0.5 <= scores[502]
     blank = toxicity.train(documents(spark, rows), labels.limit(0))
     assert {r.s for r in documents(spark, rows[:3]).select(toxicity.toxicity_score(F.col("text"), blank).alias("s")).collect()} == {0.0}
+
+
+def test_terms_stay_known_with_many_labels_of_which_some_are_wrong(spark):
+    # Made-up abuse again. One toxic text also repeats a harmless word of its own all over.
+    draw = random.Random(9)
+    def make(i):
+        own = [f"word{draw.randrange(1000)}" for _ in range(20)]
+        if i % 2 == 0 or i % 80 == 1:
+            own[draw.randrange(20)] = draw.choice(["grumblefink", "snorkwit"])
+        return " ".join(own)
+    rows = [(i, make(i)) for i in range(3000)]
+    rows[0] = (0, " ".join(f"word{i} harmlessly" for i in range(1000)) + " snorkwit")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(3000)], "doc_id long, toxic int")
+    assert toxicity.train(documents(spark, rows), labels).value.terms == {"grumblefink", "snorkwit"}
