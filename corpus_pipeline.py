@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm import bpe, decontaminate, secret_scan, simhash, toxicity
-from shipshape.llm.frames import corpus_table
+from shipshape.llm.frames import broadcast_if_small, corpus_table, stored
 from shipshape.session import work_dir
 
 
@@ -20,27 +20,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those of ``ids``; mostly few, so that texts need not be shuffled.
+    Documents without an id stay."""
+    return docs.join(broadcast_if_small(stored(ids.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the first by id, of every near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document, the first by id, of every near-duplicate group. Rows that share an id
+    are one document and stay together."""
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, decontaminate.contamination(
+        docs, corpus_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials and random strings replaced by a mark."""
+    """All documents, with credentials and random strings replaced by a mark and n_chars
+    counted anew where that happened."""
     spans = secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark))
-    clean = docs.withColumn("spans", spans).withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), spans.alias("spans"))
+    text = secret_scan.redact(F.col("doc.text"), F.col("spans"))
+    n_chars = F.when(F.size("spans") > 0, F.length(text).cast("long"))
+    new = {"text": text, "n_chars": F.coalesce(n_chars, F.col("doc.n_chars"))}
+    return found.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their tokens, packed for training."""
+    """Documents with their tokens, packed for training, and n_tokens; columns of these names
+    are replaced."""
     tokens = bpe.encode_text(F.col("text"), bpe.load_tokenizer(spark))
     return docs.withColumn("tokens", tokens).withColumn(
         "n_tokens", (F.octet_length("tokens") / 4).cast("long"))
