@@ -165,7 +165,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     Uses all labels up to LABELS, and a random part of about that size beyond. Null labels,
-    texts and ids are left out. Without labels of both classes every text scores 0.
+    texts and ids are left out. Without labels of both classes, or without terms that tell
+    them apart, every text scores 0.
     """
     spark = docs.sparkSession
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
@@ -213,8 +214,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
     sample = marked.where(F.col("fits") & (F.length("text") <= SAMPLE_CHARS))
     measured = sample.select("toxic", _features(
         F.col("text"), spark.sparkContext.broadcast(model)).alias("f")).toPandas()
-    if measured["toxic"].nunique() == 2:
-        model.weights = _logistic(np.stack(measured["f"]), measured["toxic"].to_numpy(float))
+    # Without a hit in any text nothing tells the classes apart, and no text is toxic.
+    if measured["toxic"].nunique() == 2 and (found := np.stack(measured["f"])).any():
+        model.weights = _logistic(found, measured["toxic"].to_numpy(float))
     return spark.sparkContext.broadcast(model)
 
 

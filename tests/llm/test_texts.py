@@ -95,6 +95,14 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.s for r in documents(spark, rows[:3]).select(toxicity.toxicity_score(F.col("text"), blank).alias("s")).collect()} == {0.0}
 
 
+def test_no_text_is_toxic_when_labels_fit_no_term(spark):
+    rows = [(i, f"plain words number {i % 7}") for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    score = toxicity.toxicity_score(F.col("text"), model)
+    assert documents(spark, [*rows, (99, None)]).where(score >= 0.5).count() == 0
+
+
 def test_terms_stay_known_with_many_labels_of_which_some_are_wrong(spark):
     # Made-up abuse again. One toxic text also repeats a harmless word of its own all over.
     draw = random.Random(9)
