@@ -13,9 +13,18 @@ from shipshape.llm import bpe, decontaminate, secret_scan, simhash, toxicity
 from shipshape.llm.frames import broadcast_if_small, corpus_table, stored
 from shipshape.session import work_dir
 
+# Texts that a Python worker gets at a time; Spark's default of 10,000 suits short rows.
+TEXTS_AT_ONCE = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep batches for Python small, for the rest of the session: documents can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, lets pass."""
+    _bound_batches(spark)
     model = toxicity.train(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
@@ -29,6 +38,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the first by id, of every near-duplicate group. Rows that share an id
     are one document and stay together."""
+    _bound_batches(spark)
     return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
@@ -41,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials and random strings replaced by a mark and n_chars
     counted anew where that happened."""
+    _bound_batches(spark)
     spans = secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark))
     found = docs.select(F.struct("*").alias("doc"), spans.alias("spans"))
     text = secret_scan.redact(F.col("doc.text"), F.col("spans"))
@@ -52,6 +63,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their tokens, packed for training, and n_tokens; columns of these names
     are replaced."""
+    _bound_batches(spark)
     tokens = bpe.encode_text(F.col("text"), bpe.load_tokenizer(spark))
     return docs.withColumn("tokens", tokens).withColumn(
         "n_tokens", (F.octet_length("tokens") / 4).cast("long"))
