@@ -30,13 +30,20 @@ ASSIGN_CHARS = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Strings long enough for the token-efficiency test; random ones mix letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+# Strings long enough for the token-efficiency test. Short ones are only told from rare words
+# when they also hold a digit or an upper-case letter after a lower-case one.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+LONG_CHARS = 20
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
+# Characters per token below which long and short strings count as random.
 CHARS_PER_TOKEN = 2.0
-# Hex digests of common lengths, UUIDs, plain numbers and dates are no secrets.
+SHORT_CHARS_PER_TOKEN = 1.8
+# Separators are tokens of their own and would make paths and constants look random.
+SEPARATORS = re.compile(r"[+/_=-]+")
+# Hex digests of common lengths, UUIDs, plain numbers, dates and times are no secrets.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+)", re.IGNORECASE | re.ASCII)
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+(?:T[0-9+-]+Z?)?)", re.IGNORECASE | re.ASCII)
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -57,9 +64,13 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
-    """Few characters per token, and not of a known shape."""
-    return (KNOWN.fullmatch(string) is None
-            and len(string) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(string)))
+    """Few characters per token between separators, and not of a known shape."""
+    long = len(string) >= LONG_CHARS
+    if KNOWN.fullmatch(string) or not (long or MIXED.search(string)):
+        return False
+    parts = SEPARATORS.split(string)
+    tokens = sum(len(encoding.encode_ordinary(part)) for part in parts)
+    return sum(map(len, parts)) < (CHARS_PER_TOKEN if long else SHORT_CHARS_PER_TOKEN) * tokens
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:

@@ -39,6 +39,17 @@ def test_secrets_are_found_and_redacted(spark):
     assert rows[2].clean == texts[2] and rows[5].clean is None
 
 
+def test_random_strings_are_found_without_digits_and_when_short(spark):
+    # Made-up keys.
+    keys = ["qXvLrTzKpWnYbHdMgJcF", "wqzkxvjhtpbnrgdmfclsyxqk", "q9Xv7Lr2Tz8K", "hTqZxWvKpLrB"]
+    clean = ["internationalization-conference", "HAVE_ERRNO_H and HAVE_SYS_SENDFILE_H", "getElementsByClassName",
+             "Donaudampfschifffahrtsgesellschaft", "src/main/java/org/example", "20240115T103000Z", "python3-dateutil"]
+    found = documents(spark, [*enumerate([f"use {key} now" for key in keys] + clean)]).select(
+        "doc_id", "text", secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark)).alias("found"))
+    spans = {r.doc_id: [(s.kind, r.text[s.start:s.end]) for s in r.found] for r in found.collect()}
+    assert spans == {i: [("random", keys[i])] if i < len(keys) else [] for i in range(len(keys) + len(clean))}
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(6)
     stems = {"en": ["the", "thing", "with", "having"], "de": ["der", "schön", "nicht", "keit"], "fr": ["été", "que", "eaux", "dans"]}
