@@ -32,7 +32,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Strings long enough for the token-efficiency test. Short ones are only told from rare words
 # when they also hold a digit or an upper-case letter after a lower-case one.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+LEAST_CHARS = 12
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
 LONG_CHARS = 20
 MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 # Characters per token below which long and short strings count as random.
@@ -74,19 +75,25 @@ def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of all spans, in order of start and kind. Random strings are
-    only added where no pattern has matched."""
+    """(kind, start, end) of all spans, in order of start and kind. Where a pattern has
+    matched inside a long string, the pieces around the match are tested for randomness."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     taken = sorted((start, end) for start, _, end in spans)
     at = reach = 0
     for m in CANDIDATE.finditer(text):
+        pieces = []
+        start = max(m.start(), reach)
         while at < len(taken) and taken[at][0] < m.end():
+            pieces.append((start, taken[at][0]))
             reach = max(reach, taken[at][1])
+            start = max(start, reach)
             at += 1
-        if reach <= m.start() and is_random(m[0], encoding):
-            spans.append((m.start(), 3, m.end()))
+        pieces.append((start, m.end()))
+        if not KNOWN.fullmatch(m[0]):
+            spans += [(start, 3, end) for start, end in pieces
+                      if end - start >= LEAST_CHARS and is_random(text[start:end], encoding)]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 

@@ -50,6 +50,19 @@ def test_random_strings_are_found_without_digits_and_when_short(spark):
     assert spans == {i: [("random", keys[i])] if i < len(keys) else [] for i in range(len(keys) + len(clean))}
 
 
+def test_random_strings_beside_a_pattern_are_found(spark):
+    # Made-up keys.
+    access, key = "AKIA" + "QWERTZ0123456789", "k3Jd9/sLq2Vx7+Bn5Tz8Wm4Rf6Yp1Hc0Gg2Qa7Xe"
+    texts = {1: f"{access}/{key} and {access}", 2: f"{key}/token=abcdef1 end", 3: f"{key}_{access}/{key}",
+             4: f"report/{access}/summary"}
+    found = documents(spark, texts).withColumn("found", secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark)))
+    rows = {r.doc_id: r for r in found.withColumn("clean", secret_scan.redact(F.col("text"), F.col("found"))).collect()}
+    assert {i: [s.kind for s in r.found] for i, r in rows.items()} == {
+        1: ["access", "random", "access"], 2: ["random", "assign"], 3: ["random", "access", "random"], 4: ["access"]}
+    assert rows[1].clean == "[SECRET][SECRET] and [SECRET]" and rows[2].clean == "[SECRET][SECRET] end"
+    assert rows[4].clean == "report/[SECRET]/summary"
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(6)
     stems = {"en": ["the", "thing", "with", "having"], "de": ["der", "schön", "nicht", "keit"], "fr": ["été", "que", "eaux", "dans"]}
