@@ -36,10 +36,19 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the first by id, of every near-duplicate group. Rows that share an id
-    are one document and stay together."""
+    """One row, the first by id and then by a hash of the text, of every near-duplicate group.
+    Only texts of rows that are repeated as they are get shuffled."""
     _bound_batches(spark)
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    surplus = stored(simhash.surplus_rows(docs))
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(rows["surplus_id"]) & (F.xxhash64(docs["text"]) == rows["surplus_key"])
+        return docs.join(broadcast_if_small(rows), same, how)
+
+    kept, repeated = joined(surplus, "left_anti"), surplus.where("keeps_one")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,6 +114,13 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         groups = stored(dealt.join(sizes.where(~fits), "key").select("fingerprint", "key"))
 
 
+def _grouped(distinct: DataFrame, radius: int) -> DataFrame:
+    """fingerprint, first and component of ``distinct`` (distinct fingerprint, first)."""
+    linked = connected_components(near_links(distinct, radius))
+    return distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every row of ``docs``.
 
@@ -124,11 +131,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    linked = connected_components(near_links(distinct, radius))
-    members = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    members = _grouped(distinct, radius)
     roots = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = members.join(roots, "component").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))
+
+
+def surplus_rows(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """Which rows of ``docs`` must go so that every near-duplicate group keeps one: the first
+    by doc_id (null last), then by a hash of the text.
+
+    Returns surplus_id and surplus_key (the hash) of rows that go; where ``keeps_one`` is
+    true, the row was repeated as it is and one of the repetitions stays.
+    """
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                              fingerprints(F.col("text"), shingle).alias("fingerprint"))
+                  .groupBy("doc_id", "text_key")
+                  .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("copies")))
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min(place).alias("first")))
+    firsts = _grouped(distinct, radius).groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    judged = rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id"))
+                       & (F.col("text_key") == F.col("first_key")), "left")
+    return judged.select(F.col("doc_id").alias("surplus_id"), F.col("text_key").alias("surplus_key"),
+                         F.isnotnull("first_key").alias("keeps_one"), "copies"
+                         ).where("not keeps_one or copies > 1").drop("copies")

@@ -55,11 +55,20 @@ def test_each_stage_drops_what_it_names(spark, corpus):
     everything = kept(lambda spark, docs, root: docs, spark, corpus)
     without = lambda *gone: [i for i in everything if i not in gone]
     assert kept(corpus_pipeline.drop_toxic, spark, corpus) == without(*range(40))
-    assert kept(corpus_pipeline.drop_near_duplicates, spark, corpus) == without(300, 301, 306)
+    once = list(dict.fromkeys(without(300, 301, 306)))
+    assert kept(corpus_pipeline.drop_near_duplicates, spark, corpus) == once
     assert kept(corpus_pipeline.drop_contaminated, spark, corpus) == without(302)
     assert kept(corpus_pipeline.redact_secrets, spark, corpus) == everything
 
 
+def test_one_row_of_every_near_duplicate_group_stays(spark, corpus):
+    one, two, three = prose(), prose(), prose()
+    rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (3, one), (None, three), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, corpus)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, one), (1, two), (3, three), (None, None)], key=str)
+
+
 def test_redaction_changes_only_texts_with_secrets(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     out = corpus_pipeline.redact_secrets(spark, docs, corpus)
