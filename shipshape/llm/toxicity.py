@@ -31,8 +31,9 @@ TERMS = 5_000
 LOOKALIKES = 100_000
 SAMPLE = 2_000
 SAMPLE_CHARS = 20_000
-# Toxic texts that must hold a term, and the relative error of counted contexts.
-TERM_TEXTS = 5
+# Toxic texts that must hold a term: a quarter of them, within these bounds.
+TERM_TEXTS = 2, 5
+# The relative error of counted contexts.
 SKETCH_ERROR = 0.2
 # Terms shorter than this must be spelled exactly; longer ones may have one slip.
 FUZZY_CHARS = 5
@@ -198,10 +199,12 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
 
     # How surprising is a term's share of toxic contexts, given the share of all terms?
     base = totals.bad / (totals.bad + totals.good)
+    least, most = TERM_TEXTS
+    texts = min(most, max(least, math.ceil(sizes[True] / 4)))
     share = (F.col("bad") - 0.01) / (F.col("bad") + F.col("good"))
     surprise = (F.col("bad") + F.col("good")) * (
         share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base)))
-    lexicon = (contexts.where((F.col("bad") > 9 * F.col("good")) & (F.col("texts") >= TERM_TEXTS))
+    lexicon = (contexts.where((F.col("bad") > 9 * F.col("good")) & (F.col("texts") >= texts))
                .where(surprise > math.log(10 * totals.terms)).orderBy(F.desc(surprise), "term")
                .limit(TERMS).select("term").toPandas()["term"])
     terms = frozenset(lexicon)

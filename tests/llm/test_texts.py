@@ -119,6 +119,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.s for r in documents(spark, rows[:3]).select(toxicity.toxicity_score(F.col("text"), blank).alias("s")).collect()} == {0.0}
 
 
+def test_few_labels_teach_terms_too(spark):
+    # Made-up abuse: each nonsense insult is in three or four of ten toxic texts.
+    draw = random.Random(10)
+    insults = ["grumblefink", "snorkwit", "blathernob"]
+    def make(i):
+        own = [f"word{draw.randrange(300)}" for _ in range(30)]
+        for at in range(3, 30, 6) if i < 10 else []:
+            own[at] = insults[i % 3]
+        return " ".join(own)
+    rows = [(i, make(i)) for i in range(70)]
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(70)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    assert model.value.terms == set(insults)
+    toxic = documents(spark, rows).where(toxicity.toxicity_score(F.col("text"), model) >= 0.5)
+    assert {r.doc_id for r in toxic.collect()} == set(range(10))
+
+
 def test_no_text_is_toxic_when_labels_fit_no_term(spark):
     rows = [(i, f"plain words number {i % 7}") for i in range(60)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
