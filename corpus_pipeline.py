@@ -71,11 +71,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their tokens, packed for training, and n_tokens; columns of these names
-    are replaced."""
+    are replaced. The tokens are decoded again, and a text that they do not give back is an error."""
     _bound_batches(spark)
-    tokens = bpe.encode_text(F.col("text"), bpe.load_tokenizer(spark))
-    return docs.withColumn("tokens", tokens).withColumn(
-        "n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    both = docs.withColumn("tokens", bpe.encode_and_decode(F.col("text"), bpe.load_tokenizer(spark)))
+    whole = F.col("tokens.decoded") == F.coalesce("text", F.lit(""))
+    lost = F.raise_error(F.concat(F.lit("Tokens do not give back the text of document "),
+                                  F.coalesce(F.col("doc_id").cast("string"), F.lit("without an id"))))
+    return both.withColumn("n_tokens", (F.octet_length("tokens.tokens") / 4).cast("long")).withColumn(
+        "tokens", F.when(whole, F.col("tokens.tokens")).otherwise(lost))
 
 
 STAGES = [

@@ -77,6 +77,13 @@ def test_redaction_changes_only_texts_with_secrets(spark, corpus):
     assert "hunter2" not in changed[0].text and changed[0].n_chars == len(changed[0].text)
 
 
+def test_tokens_that_lose_text_are_an_error(spark, corpus, monkeypatch):
+    monkeypatch.setattr(bpe, "encode_and_decode", lambda text, tokenizer: F.struct(
+        F.lit(b"").alias("tokens"), F.substring(text, 2, 1_000_000).alias("decoded")))
+    with pytest.raises(Exception, match="do not give back the text"):
+        corpus_pipeline.tokenize(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus).collect()
+
+
 def test_whole_run(spark, corpus):
     out = corpus_pipeline.run(spark, corpus)
     rows = {r.doc_id: r for r in out.collect()}
