@@ -87,7 +87,8 @@ def _send(window: int, blocks: int):
                         ("first", pa.binary()), ("second", pa.binary())])
 
     def flush(part: int, ids: list[tuple[int, int, int]], hashes: list[np.ndarray]) -> pa.RecordBatch:
-        home = part % blocks
+        # Task and flush both count, so that tasks do not all choose the same few places.
+        home = ((part >> 32) + (part & 0xFFFFFFFF)) % blocks
         everything = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(everything, kind="stable")
         ranked = everything[order]

@@ -6,6 +6,7 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_rows import documents
 from shipshape.llm import simhash, substrings
@@ -74,3 +75,9 @@ def test_gaps_round_trip():
     import numpy as np
     places = np.array([0, 1, 65534, 65535 * 2, 65535 * 4, 65535 * 4 + 65535, 10 ** 7])
     assert substrings._places(substrings._gaps(places)).tolist() == places.tolist()
+
+
+def test_lists_of_documents_spread_over_the_blocks(spark):
+    docs = spark.range(64).select(F.col("id").alias("doc_id"), F.lit(0).alias("text_key"), F.lit("a b c d").alias("text"))
+    sent = docs.repartition(8).mapInArrow(substrings._send(2, 8), substrings.PACKED)
+    assert sent.where("kind = 0").select("place").distinct().count() == 8
