@@ -7,8 +7,9 @@ cuts the arc ``b`` after ``a``, adds the arc ``c`` wherever ``a`` leaves, and gi
 ``c`` the state that ``b`` leads to. States that a gadget copies keep a pointer to
 their origin and its age instead of a table of 50,000 arcs.
 
-Every prefix of a word has one accepted path, so encoding goes through the bytes
-once and keeps the last token of each prefix. Decoding emits the labels of arcs.
+Encoding takes the longest token that the automaton accepts after the last one, and
+goes back where there is none. Every prefix of a word has one accepted path, so no
+position is tried again once it was left. Decoding emits the labels of arcs.
 """
 
 from __future__ import annotations
