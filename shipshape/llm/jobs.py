@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import bpe, decontaminate, langid, secret_scan, simhash, substrings, topk, toxicity, urls
+from shipshape.llm import bpe, decontaminate, langid, secret_scan, simhash, substrings, suffix_array, topk, toxicity, urls
 from shipshape.llm.frames import corpus_table
 
 
@@ -78,6 +78,12 @@ def document_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def document_byte_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that repeat in the corpus."""
+    kept = suffix_array.drop_repeated_bytes(corpus_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page with its host, path, deciding rule and verdict."""
     pages = corpus_table(spark, root, "pages").select("page_id", "url")
