@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import bpe, decontaminate, langid, secret_scan, simhash, substrings, suffix_array, topk, toxicity, urls
+from shipshape.llm import (bpe, decontaminate, langid, secret_scan, simhash, substrings, suffix_array, topk, toxicity,
+                           urls, whitening)
 from shipshape.llm.frames import corpus_table
 
 
@@ -56,6 +57,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_products(vectors.where("vec_id % 20 = 0"), vectors)
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding, in steps of 1/256, along the four leading components, with its
+    squared distance from the mean times n squared."""
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long"))
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    vectors = corpus_table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    model = whitening.fit(vectors.select("vector"))
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums]).cast("array<long>")
+    away = F.zip_with("vector", sums, lambda x, s: x * model.n - s)
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, a: total + a * a)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    rows = vectors.select("vec_id", deviation.alias("deviation"),
+                          F.posexplode(whitening.whitened(F.col("vector"), model)).alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(explained, "at").alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its tokens and of the text
     decoded from them."""

@@ -31,8 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.frames import stored
-from shipshape.session import work_dir
+from shipshape.llm.frames import written
 
 SHALLOW = 16
 CROWD = 20_000
@@ -319,16 +318,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Spans of bytes of different texts that belong to a string of ``length`` bytes which
     also starts elsewhere. ``texts`` has text and text_key; returns text_key and edges:
     start, end, start, end ..., ends exclusive. Texts without such a string have no row."""
-    spark = texts.sparkSession
-    folder = work_dir(spark, "suffix-array")
-    (texts.mapInArrow(_list_blocks(length), "text_key binary, start long, block long, context long")
-     .write.parquet(f"{folder}/blocks"))
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    blocks = written(texts.mapInArrow(_list_blocks(length), "text_key binary, start long, block long, context long"))
     place = F.xxhash64("text_key", "start")
     twice = blocks.groupBy("block").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-    blocks.join(twice.select("block"), "block").write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    crowded = stored(repeated.select("block", "context").distinct().groupBy("block").count()
+    repeated = written(blocks.join(twice.select("block"), "block"))
+    crowded = written(repeated.select("block", "context").distinct().groupBy("block").count()
                      .where(F.col("count") > CROWD).select("block"))
 
     def with_starts(rows: DataFrame) -> DataFrame:
@@ -380,7 +374,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
              .groupBy("text_key", F.octet_length("text").cast("long").alias("size")).count().where("count > 1"))
     spans = repeated_spans(keyed.where(F.octet_length("text") >= length).select("text", "text_key"), length)
     everything = whole.select("text_key", F.array(F.lit(0).cast("long"), "size").alias("edges"))
-    spans = stored(everything.union(spans.join(whole, "text_key", "left_anti")))
+    spans = written(everything.union(spans.join(whole, "text_key", "left_anti")))
     texts, values = spans.agg(F.count("*"), F.sum(F.size("edges"))).first()
     if 4 * texts + (values or 0) <= BROADCAST_VALUES:
         spans = F.broadcast(spans)
