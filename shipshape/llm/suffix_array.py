@@ -320,15 +320,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     start, end, start, end ..., ends exclusive. Texts without such a string have no row."""
     blocks = written(texts.mapInArrow(_list_blocks(length), "text_key binary, start long, block long, context long"))
     place = F.xxhash64("text_key", "start")
-    twice = blocks.groupBy("block").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-    repeated = written(blocks.join(twice.select("block"), "block"))
+    # Written, so that Spark can split the join where one block or text has very many rows.
+    twice = written(blocks.groupBy("block").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                    .where("low <> high").select("block"))
+    repeated = written(blocks.join(twice, "block"))
     crowded = written(repeated.select("block", "context").distinct().groupBy("block").count()
                      .where(F.col("count") > CROWD).select("block"))
 
     def with_starts(rows: DataFrame) -> DataFrame:
-        starts = rows.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
-        if rows.count() <= BROADCAST_VALUES:
-            starts = F.broadcast(starts)
+        starts = written(rows.groupBy("text_key").agg(F.collect_set("start").alias("starts")))
         return texts.join(starts, "text_key").select("text", "text_key", "starts")
 
     tasks = repeated.count() // TASK_SUFFIXES + 1
