@@ -339,7 +339,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         strings = with_starts(repeated.join(crowded, "block", "left_semi")).mapInArrow(
             _list_strings(length), "text_key binary, digest binary, at long")
         place = F.xxhash64("text_key", "at")
-        twice = strings.groupBy("digest").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+        twice = written(strings.groupBy("digest").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                        .where("low <> high").select("digest"))
         parts = parts.union(strings.join(twice, "digest").select(
             "text_key", F.col("at") * 2 * length + length))
     return parts.groupBy("text_key").agg(F.collect_set("part").alias("parts")).select(
