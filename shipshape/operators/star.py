@@ -16,6 +16,10 @@ from shipshape.functions import flags
 
 DEFAULT_CALENDAR_START = "2016-01-01"
 DEFAULT_CALENDAR_DAYS = 1200
+# An order with this part of all lines or reviews, or more, is dealt over so many tasks.
+BUSY_SHARE = 500
+SPREAD_WAYS = 64
+LINE_KEY = ("order_item_id", "product_id", "seller_id")
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -43,34 +47,78 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR_START,
                     F.dayname("date_key").alias("day_of_week")))
 
 
+def busy_orders(rows: DataFrame) -> DataFrame:
+    """order_id of orders with at least 1/BUSY_SHARE of all ``rows``, so at most BUSY_SHARE.
+
+    One pass with a frequent-items sketch, whose counts are never too low; it may name an
+    order with slightly fewer rows.
+    """
+    top = F.expr(f"approx_top_k(order_id, {BUSY_SHARE}, {16 * BUSY_SHARE})")
+    found = rows.select("order_id").agg(top.alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.count") * BUSY_SHARE >= F.col("total")).select("top.item").toDF("order_id"))
+
+
+def _spread_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The join of ``flagged_order_lines`` with busy orders dealt over SPREAD_WAYS parts.
+
+    Lines of an order that is busy in lines are dealt out by their hash, and its order and
+    review rows go to every part; reviews of one that is busy in reviews only likewise. Both
+    joins are on the order and its part, so each input is still shuffled once.
+    """
+    both = (busy_orders(items).withColumn("_busy", F.lit("lines"))
+            .unionByName(busy_orders(reviews).withColumn("_busy", F.lit("reviews")))
+            .groupBy("order_id").agg(F.min("_busy").alias("_busy")))
+
+    def dealt(rows: DataFrame, kind: str, *key: str) -> DataFrame:
+        every = F.sequence(F.lit(0), F.lit(SPREAD_WAYS - 1))
+        own = F.array(F.pmod(F.xxhash64(*key), F.lit(SPREAD_WAYS)).cast("int")) if key else every
+        parts = (F.when(F.col("_busy").isNull(), F.array(F.lit(0)))
+                 .when(F.col("_busy") == kind, own).otherwise(every))
+        # At most 2 * BUSY_SHARE ids.
+        return rows.join(F.broadcast(both), "order_id", "left").withColumn("_part", F.explode(parts))
+
+    on = ["order_id", "_part"]
+    paired = (dealt(orders, "").join(dealt(items, "lines", *LINE_KEY).drop("_busy", "order_item_id"), on)
+              .join(dealt(reviews, "reviews", "review_id").drop("_busy").withColumn("_reviewed", F.lit(True)), on, "left"))
+    # An order busy in reviews has some; parts without one add nothing.
+    idle = F.col("_reviewed").isNull() & F.coalesce(F.col("_busy") == "reviews", F.lit(False))
+    return paired.where(~idle).drop("_busy", "_part", "_reviewed", "review_id")
+
+
 def flagged_order_lines(orders: DataFrame, items: DataFrame, reviews: DataFrame,
-                        threshold: int = flags.SATISFIED_MIN_SCORE) -> DataFrame:
+                        threshold: int = flags.SATISFIED_MIN_SCORE, spread: bool = False) -> DataFrame:
     """Orders inner-joined to lines, left-joined to reviews, with the three flags.
 
     Both joins are on ``order_id``; the second reuses the first's hash
     partitioning, so the whole fact costs one shuffle of each input. Only the
-    columns the fact needs reach the Parquet scans.
+    columns the fact needs reach the Parquet scans. With ``spread``, an order with
+    very many lines or reviews is dealt over many tasks, in any session, for one more
+    pass over the order ids of both.
     """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_delivered_customer_date", "order_estimated_delivery_date")
-    i = items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-    r = reviews.select("order_id", "review_score")
-    return (o.join(i, "order_id", "inner")
-            .join(r, "order_id", "left")
-            .withColumn("on_time_flag", flags.on_time_flag())
+    line, review = ["product_id", "seller_id", "price", "freight_value"], ["review_score"]
+    if spread:
+        joined = _spread_orders(o, items.select("order_id", "order_item_id", *line), reviews.select("order_id", "review_id", *review))
+    else:
+        joined = (o.join(items.select("order_id", *line), "order_id", "inner")
+                  .join(reviews.select("order_id", *review), "order_id", "left"))
+    return (joined.withColumn("on_time_flag", flags.on_time_flag())
             .withColumn("satisfied_flag", flags.satisfied_flag(threshold=threshold))
             .withColumn("perfect_order_flag", flags.perfect_order_flag(threshold=threshold)))
 
 
 def fact_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame,
-                layout: str = "status", threshold: int = flags.SATISFIED_MIN_SCORE) -> DataFrame:
-    """The order-line fact.
+                layout: str = "status", threshold: int = flags.SATISFIED_MIN_SCORE,
+                spread: bool = False) -> DataFrame:
+    """The order-line fact; ``spread`` as in ``flagged_order_lines``, for facts that are stored.
 
     ``layout="status"`` keeps order_status and the purchase and delivery
     timestamps; ``layout="dates"`` replaces them with the calendar dates of
     purchase, delivery and estimate (flags still compare full timestamps).
     """
-    lines = flagged_order_lines(orders, items, reviews, threshold)
+    lines = flagged_order_lines(orders, items, reviews, threshold, spread)
     ids = ["order_id", "customer_id", "product_id", "seller_id"]
     tail = ["price", "freight_value", "review_score", "on_time_flag", "satisfied_flag",
             "perfect_order_flag"]

@@ -123,7 +123,7 @@ def dim_date_coverage(spark: SparkSession, root: str) -> DataFrame:
 def _store_fact(spark: SparkSession, root: str, layout: str, job: str) -> DataFrame:
     raw = raw_tables(spark, root)
     warehouse = Warehouse(spark, work_dir(spark, job))
-    fact = star.fact_orders(raw.orders, raw.order_items, raw.order_reviews, layout=layout)
+    fact = star.fact_orders(raw.orders, raw.order_items, raw.order_reviews, layout=layout, spread=True)
     return warehouse.save(fact, ANALYTICS, "fact_orders", mode="overwrite")
 
 
@@ -154,8 +154,8 @@ def materialize_star(spark: SparkSession, root: str, warehouse: Warehouse,
     }
     stored = {name: warehouse.save(df, ANALYTICS, name, mode="overwrite") for name, df in dims.items()}
     stored["fact_orders"] = warehouse.save(
-        star.fact_orders(raw.orders, raw.order_items, raw.order_reviews), ANALYTICS, "fact_orders",
-        mode="overwrite")
+        star.fact_orders(raw.orders, raw.order_items, raw.order_reviews, spread=True), ANALYTICS,
+        "fact_orders", mode="overwrite")
     return audit.row_counts(stored)
 
 

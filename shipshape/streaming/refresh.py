@@ -85,7 +85,7 @@ class FactRefresh:
 
     def build_initial(self, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> None:
         """Write the full fact over the given inputs as batch -1, with its sums."""
-        fact = star.fact_orders(orders, items, reviews, layout="dates")
+        fact = star.fact_orders(orders, items, reviews, layout="dates", spread=True)
         self._write(fact, "fact", INITIAL_BATCH)
         self._write(_sums(self._read("fact").where(F.col(BATCH) == INITIAL_BATCH)), "kpi_deltas", INITIAL_BATCH)
         self._publish_headline(INITIAL_BATCH)
