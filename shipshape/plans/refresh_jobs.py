@@ -282,7 +282,7 @@ def repair_appended_fact(spark: SparkSession, root: str) -> DataFrame:
     """Find and repair the orders whose rows in the append-only fact are outdated, doubled
     or missing; one row per repaired order."""
     appended = _refresh(spark, root, "append", "repair_appended_fact")
-    return appended.repair(f"{appended.root}-repaired", complete_fact(spark, root))[1]
+    return appended.repair(complete_fact(spark, root))
 
 
 KPI_MONTHLY_RESTATEMENT_SQL = f"""

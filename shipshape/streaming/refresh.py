@@ -17,8 +17,11 @@ fact is log-structured: every batch writes its rows to partition
 ``batch_id=n`` (the initial build is ``-1``) with dynamic partition overwrite,
 and a replayed batch overwrites its own partition. In ``changes`` mode a
 ``touches`` log records the orders each batch rebuilt; an order's current rows
-are those of the latest batch that touched it. ``compact`` rewrites the
-current rows to a new location when the log grows long.
+are those of the latest batch that touched it. All of these are also partitioned by a
+hash bucket of the order id, so that a batch reads the buckets it touches only.
+``compact`` rewrites the current rows when the log grows long, and ``repair`` puts
+right what an append-only fact has got wrong; both write a new version of the whole
+state beside the old one and switch to it last.
 
 Lines and reviews are read inside each batch, so a batch sees the files that
 exist when it runs, and only the touched orders' lines and reviews are joined
@@ -35,12 +38,15 @@ from pyspark.sql import functions as F
 from shipshape.operators import changes as chg
 from shipshape.operators import kpi, star
 from shipshape.schemas import FACT_DATES_COLUMNS, FLAG_COLUMNS
-from shipshape.sources.layout import rows_of_orders
+from shipshape.sources import versions
+from shipshape.sources.layout import ORDER_BUCKET, order_bucket, rows_of_orders
 from shipshape.sources.warehouse import path_exists
 from shipshape.streaming.feed import read_arrivals, read_changes, run_available
 
 BATCH = "batch_id"
 INITIAL_BATCH = -1
+# Buckets of stored rows by order id; more suit facts of many terabytes.
+STATE_BUCKETS = 16
 
 
 class FactRefresh:
@@ -50,30 +56,51 @@ class FactRefresh:
     batch) and ``checkpoint`` (the stream's consumed position). The
     checkpoint and the fact belong together: reset both or neither."""
 
+    # What a scheduled run records beside the fact; of some only the greatest value counts.
+    KEPT = {"absorbed_files": None, "absorbed_versions": "max_version"}
+
     def __init__(self, spark: SparkSession, root: str, mode: str = "changes",
-                 order_buckets: int | None = None):
+                 order_buckets: int | None = None, state_buckets: int = STATE_BUCKETS):
         """``order_buckets``: the bucket count when lines and reviews are
         stored with ``sources.layout.write_by_order``; batches then read only
-        the buckets of the orders they touch."""
+        the buckets of the orders they touch. ``state_buckets``: that of the fact
+        and its logs, the same for as long as the state lives."""
         if mode not in ("append", "changes"):
             raise ValueError(mode)
         self.spark, self.root, self.mode = spark, root.rstrip("/"), mode
-        self.order_buckets = order_buckets
+        self.order_buckets, self.state_buckets = order_buckets, state_buckets
+        self.version = versions.current_version(spark, self.root)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.version}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
-         .parquet(self.path(name)))
+        versions.note_made(self.spark, self.path(name))
+        if self.mode == "changes" and "order_id" in df.columns:
+            # Rebalanced, so that a bucket has few files and a large one several writers. The
+            # whole batch is replaced, buckets that a failed attempt has filled included.
+            (df.withColumn(ORDER_BUCKET, order_bucket(self.state_buckets)).hint("rebalance", ORDER_BUCKET)
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(ORDER_BUCKET)
+             .parquet(f"{self.path(name)}/{BATCH}={batch_id}"))
+        else:
+            (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
+             .parquet(self.path(name)))
 
-    def _read(self, name: str, before: int | None = None) -> DataFrame | None:
+    def _read(self, name: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """A stored table: of batches before ``before`` and orders in ``buckets``, where given."""
         if not path_exists(self.spark, self.path(name)):
             return None
         df = self.spark.read.parquet(self.path(name))
+        if buckets is not None and ORDER_BUCKET in df.columns:
+            df = df.where(F.col(ORDER_BUCKET).isin(buckets))
+        df = df.drop(ORDER_BUCKET)
         return df if before is None else df.where(F.col(BATCH) < before)
 
+    def buckets_of(self, orders: DataFrame) -> list[int]:
+        """The buckets of ``orders``, at most ``state_buckets`` numbers."""
+        return [r[0] for r in orders.select(order_bucket(self.state_buckets)).distinct().collect()]
+
     # Initial build ---------------------------------------------------------
 
     def initialize(self, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> None:
@@ -92,12 +119,12 @@ class FactRefresh:
 
     # Reading -----------------------------------------------------------------
 
-    def current_fact(self, before: int | None = None) -> DataFrame:
-        """The fact's current rows (as of just before batch ``before``)."""
-        fact = self._read("fact", before)
+    def current_fact(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The fact's current rows (as of just before batch ``before``, in ``buckets``)."""
+        fact = self._read("fact", before, buckets)
         if self.mode == "append":
             return fact.select(*FACT_DATES_COLUMNS)
-        touches = self._read("touches", before)
+        touches = self._read("touches", before, buckets)
         if touches is None:
             return fact.where(F.col(BATCH) == INITIAL_BATCH).select(*FACT_DATES_COLUMNS)
         latest = touches.groupBy("order_id").agg(F.max(BATCH).alias("_latest"))
@@ -134,13 +161,13 @@ class FactRefresh:
         orders' older rows, and the headline sums move by the difference.
 
         Only the touched orders' rows of each input are joined (semi-joins on
-        the touched ids first), so a batch costs in proportion to what changed
-        plus one scan of each input.
+        the touched ids first), and of the stored fact only their buckets are read,
+        so a batch costs in proportion to what changed plus one scan of each input.
         """
         o = orders.join(touched, "order_id", "left_semi")
         lines = rows_of_orders(items, touched, self.order_buckets)
         revs = rows_of_orders(reviews, touched, self.order_buckets)
-        before = self.current_fact(before=batch_id).join(touched, "order_id", "left_semi")
+        before = self.current_fact(batch_id, self.buckets_of(touched)).join(touched, "order_id", "left_semi")
         self._write(star.fact_orders(o, lines, revs, layout="dates"), "fact", batch_id)
         self._write(touched, "touches", batch_id)
         added = self._read("fact").where(F.col(BATCH) == batch_id)
@@ -170,8 +197,8 @@ class FactRefresh:
             self._write(_sums(added), "kpi_deltas", batch_id)
         else:
             self._write(chg.latest_versions(chg.change_versions(changes_in)), "versions", batch_id)
-            versions = self._read("versions").where(F.col(BATCH) <= batch_id).drop(BATCH)
-            self.rebuild_orders(batch_id, touched, self.current_orders(versions, touched), items, reviews)
+            known = self._read("versions", batch_id + 1, self.buckets_of(touched)).drop(BATCH)
+            self.rebuild_orders(batch_id, touched, self.current_orders(known, touched), items, reviews)
         self._publish_headline(batch_id)
         written = self._read("fact").where(F.col(BATCH) == batch_id).count()
         log = self.spark.createDataFrame(
@@ -240,34 +267,50 @@ class FactRefresh:
         """The latest ``n`` runs (skipped ones included), newest first."""
         return self._read("runs").orderBy(F.desc("started_at")).limit(n)
 
-    def repair(self, target: str, expected: DataFrame) -> tuple["FactRefresh", DataFrame]:
-        """Start a repaired copy of this refresh at ``target``: orders whose rows
-        differ from those in ``expected`` get the expected ones, all others keep
-        theirs. Returns the new refresh and what differed (``star.order_differences``)."""
-        path = f"{target.rstrip('/')}-differences"
+    def repair(self, expected: DataFrame) -> DataFrame:
+        """Give orders whose stored rows differ from those in ``expected`` the expected ones;
+        all others keep theirs. Returns what differed (``star.order_differences``).
+
+        The repaired fact replaces the stored one at once, at the end: a stop midway
+        leaves it as it was, and a second repair finds nothing.
+        """
+        path = versions.new_version(self.root)
         star.order_differences(self.current_fact(), expected).write.parquet(path)
         found = self.spark.read.parquet(path)
-        wrong = found.select("order_id")
-        fact = (self.current_fact().join(wrong, "order_id", "left_anti")
-                .unionByName(expected.join(wrong, "order_id", "left_semi")))
-        return self.compact(target, fact), found
-
-    def compact(self, target: str, fact: DataFrame | None = None) -> "FactRefresh":
-        """Start a compacted copy of this refresh at ``target`` (a new folder):
-        the current fact rows (or ``fact`` in their place), each order's newest
-        version and the headline counts as batch -1, and a copy of the stream
-        checkpoint, so refreshing continues from the same position there. Returns
-        the new refresh; the old folder is left as it is."""
-        new = FactRefresh(self.spark, target, self.mode, self.order_buckets)
-        if path_exists(self.spark, new.root):
-            raise FileExistsError(new.root)
+        if not found.isEmpty():
+            wrong = found.select("order_id")
+            self.compact(fact=self.current_fact().join(wrong, "order_id", "left_anti")
+                         .unionByName(expected.join(wrong, "order_id", "left_semi")))
+        return found
+
+    def compact(self, fact: DataFrame | None = None) -> None:
+        """Keep only the current fact rows (or ``fact`` in their place), each order's newest
+        version and the headline counts, as batch -1.
+
+        They are written, with a copy of the stream's checkpoint, as a new version that
+        replaces the old one at the end; refreshing continues from the same position.
+        The old version's folders are removed if this process made them.
+        """
+        old = self.version
+        new = FactRefresh(self.spark, self.root, self.mode, self.order_buckets, self.state_buckets)
+        new.version = versions.new_version(self.root)
         new._write(self.current_fact() if fact is None else fact, "fact", INITIAL_BATCH)
-        if self.mode == "changes":
-            new._write(chg.latest_versions(self._read("versions").drop(BATCH)), "versions", INITIAL_BATCH)
+        if (known := self._read("versions")) is not None:
+            new._write(chg.latest_versions(known.drop(BATCH)), "versions", INITIAL_BATCH)
         new._write(_sums(new._read("fact")), "kpi_deltas", INITIAL_BATCH)
+        new._publish_headline(INITIAL_BATCH)
+        for name, newest in self.KEPT.items():
+            if (rows := self._read(name)) is not None:
+                rows = rows.drop(BATCH)
+                new._write(rows.agg(F.max(newest).alias(newest)) if newest else rows.distinct(), name, INITIAL_BATCH)
+        if (runs := self._read("runs")) is not None:
+            runs.write.parquet(new.path("runs"))
         if path_exists(self.spark, self.path("checkpoint")):
             _copy_folder(self.spark, self.path("checkpoint"), new.path("checkpoint"))
-        return new
+        versions.publish_version(self.spark, self.root, new.version)
+        for name in ("fact", "touches", "versions", "kpi_deltas", *self.KEPT):
+            versions.drop_made(self.spark, f"{old}/{name}")
+        self.version = new.version
 
 
 def _copy_folder(spark: SparkSession, source: str, target: str) -> None:

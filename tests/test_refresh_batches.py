@@ -114,7 +114,12 @@ def test_compacted_refresh_continues(spark, mode, sql):
     first = FactRefresh(spark, tempfile.mkdtemp(prefix="refresh-"), mode)
     first.initialize(raw.orders, raw.order_items, raw.order_reviews)
     first.run(folder, lambda: raw.order_items, lambda: raw.order_reviews)
-    compacted = first.compact(os.path.join(tempfile.mkdtemp(prefix="compact-"), "state"))
+    before = first.headline().collect()
+    first.compact()
+    # Readers and later runs find the new version by the same folder.
+    compacted = FactRefresh(spark, first.root, mode)
+    assert compacted.version != compacted.root and compacted.headline().collect() == before
+    assert spark.read.parquet(compacted.path("fact")).count() == compacted.current_fact().count()
     time.sleep(1.1)
     changes.where(F.col("change_seq") > cut).write.mode("append").parquet(folder)
     compacted.run(folder, lambda: raw.order_items, lambda: raw.order_reviews)
@@ -152,3 +157,44 @@ def test_resume_after_a_failed_batch(spark, feed_folder):
     assert_same_bag(resumed.current_fact(), root, r.REFRESH_FACT_CHANGES_SQL)
     assert_same_bag(resumed.headline(), root, r.LIVE_KPI_HEADLINE_SQL)
     assert [x.state for x in resumed.runs().collect()] == ["SUCCEEDED", "FAILED"]
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(spark, feed_folder):
+    root = os.path.join(data_dir(), SCALE)
+    raw = raw_tables(spark, root)
+    refresh = FactRefresh(spark, tempfile.mkdtemp(prefix="refresh-"), state_buckets=8)
+    refresh.initialize(raw.orders, raw.order_items, raw.order_reviews)
+    refresh.run(feed_folder, lambda: raw.order_items, lambda: raw.order_reviews)
+    touched = raw.orders.select("order_id").limit(1)
+    buckets = refresh.buckets_of(touched)
+    part = refresh.current_fact(buckets=buckets)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert len(buckets) == 1 and len(filters) == 2
+    assert all("order_bucket" in line.partition("PartitionFilters")[2].partition("]")[0] for line in filters)
+    assert 0 < part.count() < refresh.current_fact().count() / 3
+
+
+def test_repair_reaches_the_stored_fact(spark, feed_folder, monkeypatch):
+    root = os.path.join(data_dir(), SCALE)
+    raw = raw_tables(spark, root)
+    refresh = FactRefresh(spark, tempfile.mkdtemp(prefix="refresh-"), "append")
+    refresh.initialize(raw.orders, raw.order_items, raw.order_reviews)
+    refresh.run(feed_folder, lambda: raw.order_items, lambda: raw.order_reviews)
+    expected = r.complete_fact(spark, root)
+
+    def stop(*args):
+        raise RuntimeError("simulated stop before the repaired fact is published")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("shipshape.sources.versions.publish_version", stop)
+        with pytest.raises(RuntimeError):
+            refresh.repair(expected)
+    again = FactRefresh(spark, refresh.root, "append")
+    assert_same_bag(again.current_fact(), root, r.REFRESH_FACT_APPEND_SQL)
+    assert_same_bag(again.repair(expected), root, r.REPAIR_APPENDED_FACT_SQL)
+    repaired = FactRefresh(spark, refresh.root, "append")
+    assert repaired.repair(expected).count() == 0
+    assert repaired.current_fact().exceptAll(expected).count() == expected.exceptAll(repaired.current_fact()).count() == 0
+    repaired.run(feed_folder, lambda: raw.order_items, lambda: raw.order_reviews)
+    assert repaired.runs().first().state == "SKIPPED"
