@@ -40,13 +40,13 @@ def change_versions(changes: DataFrame) -> DataFrame:
     return changes.select("change_seq", "change_type", *ORDER_COLUMNS)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The newest version of every order (greatest change_seq).
+def latest_versions(versions: DataFrame, *more: str) -> DataFrame:
+    """The newest version of every order (greatest change_seq), with its columns ``more``.
 
     A hash aggregation of ``max(struct(change_seq, ...))``: combined map-side,
     so an order with very many changes costs one row per task.
     """
-    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    others = [*[c for c in ORDER_COLUMNS if c != "order_id"], *more]
     newest = versions.groupBy("order_id").agg(
         F.max(F.struct("change_seq", "change_type", *others)).alias("v"))
     return newest.select("order_id", "v.change_seq", "v.change_type", *[f"v.{c}" for c in others])

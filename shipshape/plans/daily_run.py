@@ -116,6 +116,24 @@ class DailyRun:
          .write.mode("append").parquet(f"{self.root}/runs"))
         return self.fact.headline()
 
+    def compact(self) -> DataFrame:
+        """Remove superseded order and fact rows from storage, so that it does not grow with
+        every run; tbl, rows_before and rows_after.
+
+        Orders and fact are each replaced at once, and neither needs the other's step: a stop
+        in between only leaves the second to the next call.
+        """
+        loaded = self._loaded("orders").count()
+
+        def stored() -> dict[str, int]:
+            return {"orders": self.orders.stored().count() + loaded, "fact_orders": self.fact.stored_rows()}
+
+        before = stored()
+        self.orders.compact()
+        self.fact.compact()
+        return self.spark.createDataFrame([(name, before[name], after) for name, after in stored().items()],
+                                          "tbl string, rows_before long, rows_after long")
+
     def runs(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/runs").orderBy(F.desc("started_at"))
 

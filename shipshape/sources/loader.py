@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipshape import schemas
-from shipshape.sources import csv, landing
+from shipshape.sources import csv, landing, versions
 from shipshape.sources.warehouse import RAW, Warehouse
 
 FILE_KEY = "_file_key"
@@ -99,10 +99,12 @@ def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path:
                    reload: bool = False) -> DataFrame:
     """COPY INTO for one raw table: load the staged CSV files under ``path``
     that are not in the manifest yet; ``reload`` first empties the table and
-    forgets its loaded files (TRUNCATE + COPY). Returns the manifest rows of
+    forgets its loaded files (TRUNCATE + COPY). A reload writes a new version of
+    the table, which readers see once it is whole; after a stop midway they still
+    have the old rows. Returns the manifest rows of
     the files loaded by this call (file, table_name, rows_loaded, rows_rejected).
     """
-    target = warehouse.path(RAW, table)
+    folder, target = warehouse.folder(RAW, table), warehouse.path(RAW, table)
     files = csv.list_files(spark, path).select(F.col("path").alias("file_path"))
     manifest = None if reload else _manifest(warehouse)
     if manifest is not None:
@@ -115,10 +117,12 @@ def load_csv_table(spark: SparkSession, warehouse: Warehouse, table: str, path:
                                          "rows_rejected bigint")
     rows = _read_csv_files(spark, new_paths, schemas.RAW_SCHEMAS[table]).withColumn(FILE_KEY, file_key("source_file"))
     if reload:
-        # TRUNCATE: replace the whole table, whatever the session's overwrite mode.
-        (rows.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(FILE_KEY).parquet(target))
+        replaced, target = target, versions.new_version(folder)
+        rows.drop("source_file").write.partitionBy(FILE_KEY).parquet(target)
+        versions.publish_version(spark, folder, target)
+        versions.drop_made(spark, replaced)
     else:
+        versions.note_made(spark, target)
         _write_partitions(rows.drop("source_file"), target)
     keys = spark.createDataFrame([(p,) for p in new_paths], "file_path string").withColumn(
         FILE_KEY, file_key("file_path"))

@@ -1,6 +1,6 @@
 """Folders that are replaced as a whole, without a moment in which readers find nothing.
 
-A new version is written beside ``root`` and counts once its marker exists there. Markers are
+A new version is written beside ``root`` and counts once its marker exists. Markers are
 single small files, which file systems and object stores create at once or not at all; a
 writer that stops before leaves readers with the old version.
 """
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-MARKERS = "_versions"
+MARKERS = "versions"
 # Folders that this process has made, the only ones that it may remove.
 _made: set[str] = set()
 
@@ -23,7 +23,7 @@ def _located(spark: SparkSession, path: str):
 
 
 def _markers(spark: SparkSession, root: str) -> list[str]:
-    fs, folder = _located(spark, f"{root}/{MARKERS}")
+    fs, folder = _located(spark, f"{root}-{MARKERS}")
     return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
@@ -43,7 +43,7 @@ def new_version(root: str) -> str:
 def publish_version(spark: SparkSession, root: str, version: str) -> None:
     """Let readers of ``root`` see ``version`` from now on. One writer at a time."""
     number = len(_markers(spark, root)) + 1
-    fs, marker = _located(spark, f"{root}/{MARKERS}/{number:09d}-{version.rpartition('-')[2]}")
+    fs, marker = _located(spark, f"{root}-{MARKERS}/{number:09d}-{version.rpartition('-')[2]}")
     fs.create(marker, False).close()
 
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipshape.sources import versions
+
 RAW = "raw"
 ANALYTICS = "analytics"
 
@@ -27,9 +29,14 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def path(self, namespace: str, table: str) -> str:
+    def folder(self, namespace: str, table: str) -> str:
+        """Where the table belongs; its data may be in a newer version beside it."""
         return f"{self.root.rstrip('/')}/{namespace}/{table}"
 
+    def path(self, namespace: str, table: str) -> str:
+        """The folder that holds the table's data now."""
+        return versions.current_version(self.spark, self.folder(namespace, table))
+
     def exists(self, namespace: str, table: str) -> bool:
         return path_exists(self.spark, self.path(namespace, table))
 

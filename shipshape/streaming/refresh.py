@@ -140,6 +140,10 @@ class FactRefresh:
         totals = deltas.agg(F.sum(kpi.ROWS).alias(kpi.ROWS), *[F.sum(f).alias(f) for f in FLAG_COLUMNS])
         return totals.select(*[kpi.pct(flag, kpi.ROWS).alias(name) for name, flag in kpi.HEADLINE.items()])
 
+    def stored_rows(self) -> int:
+        """Rows of the stored fact, superseded ones included."""
+        return self._read("fact").count()
+
     def published_headlines(self) -> DataFrame:
         """The headline as published after each batch, newest first."""
         return self._read("headlines").orderBy(F.desc(BATCH))
@@ -357,33 +361,60 @@ class OrderState:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.version = versions.current_version(spark, self.root)
 
-    def _write(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
-         .parquet(f"{self.root}/versions"))
+    def _write(self, df: DataFrame, name: str = "versions") -> None:
+        versions.note_made(self.spark, f"{self.version}/{name}")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
+         .parquet(f"{self.version}/{name}"))
 
     def initialize(self, snapshot: DataFrame) -> None:
-        self._write(chg.snapshot_versions(snapshot), INITIAL_BATCH)
+        self._write(chg.snapshot_versions(snapshot).withColumn(BATCH, F.lit(INITIAL_BATCH).cast("long")))
 
     def initialized(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/versions")
+        return path_exists(self.spark, f"{self.version}/versions")
+
+    def stored(self) -> DataFrame:
+        """Stored order rows, superseded ones included."""
+        return self.spark.read.parquet(f"{self.version}/versions")
 
     def versions(self) -> DataFrame:
-        """All versions with their batch id."""
-        return self.spark.read.parquet(f"{self.root}/versions")
+        """All versions with their batch id, deletions included."""
+        if not path_exists(self.spark, f"{self.version}/deletions"):
+            return self.stored()
+        schema = self.stored().schema
+        return self.stored().unionByName(self.spark.read.schema(schema).parquet(f"{self.version}/deletions"))
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None) -> None:
         def per_batch(batch: DataFrame, batch_id: int) -> None:
             newest = chg.latest_versions(chg.change_versions(chg.distinct_changes(batch)))
-            self._write(newest, batch_id)
+            self._write(newest.withColumn(BATCH, F.lit(batch_id).cast("long")))
 
         stream = read_changes(self.spark, feed_path, max_files_per_trigger)
-        run_available(stream, f"{self.root}/orders_checkpoint", batch=per_batch)
+        run_available(stream, f"{self.version}/orders_checkpoint", batch=per_batch)
 
     def current(self) -> DataFrame:
-        versions = self.spark.read.parquet(f"{self.root}/versions").drop(BATCH)
-        return chg.live_orders(chg.latest_versions(versions))
+        return chg.live_orders(chg.latest_versions(self.versions().drop(BATCH)))
+
+    def compact(self) -> None:
+        """Keep only current orders, each with the batch that brought it. Of deleted orders a
+        list remains, so that an old change delivered again does not bring them back.
+
+        The new version replaces the old one at the end, with a copy of the stream's
+        checkpoint; the old one's folders are removed if this process made them.
+        """
+        old, newest = self.version, chg.latest_versions(self.versions(), BATCH)
+        new = OrderState(self.spark, self.root)
+        new.version = versions.new_version(self.root)
+        gone = F.col("change_type") == "DELETE"
+        new._write(newest.where(~gone))
+        new._write(newest.where(gone), "deletions")
+        if path_exists(self.spark, f"{old}/orders_checkpoint"):
+            _copy_folder(self.spark, f"{old}/orders_checkpoint", f"{new.version}/orders_checkpoint")
+        versions.publish_version(self.spark, self.root, new.version)
+        for name in ("versions", "deletions"):
+            versions.drop_made(self.spark, f"{old}/{name}")
+        self.version = new.version
 
     def publish(self, path: str) -> DataFrame:
         """Write the merged orders table to ``path`` (replacing it) and return it."""

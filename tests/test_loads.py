@@ -144,3 +144,33 @@ def test_a_load_leaves_one_output_file_per_staged_file_and_no_staging(spark):
     for folder, _, files in os.walk(wh.path(RAW, "orders")):
         assert len([f for f in files if f.endswith(".parquet")]) <= 1, folder
     assert os.listdir(os.path.join(wh.root, "staging")) == []
+
+
+def test_a_reload_stopped_midway_leaves_the_old_rows(spark, monkeypatch):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="reload-"))
+    files = tempfile.mkdtemp(prefix="files-")
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+
+    def deliver(*sellers):
+        with open(os.path.join(files, "sellers.csv"), "w") as out:
+            out.write(header + "".join(f"{s},01000,city,SP\n" for s in sellers))
+
+    def stored():
+        return sorted(r.seller_id for r in loader.raw_table(warehouse, "sellers").collect())
+
+    deliver("a", "b")
+    loader.load_csv_table(spark, warehouse, "sellers", files)
+    deliver("c")
+
+    def stop(*args):
+        raise RuntimeError("simulated stop before the new rows are published")
+    with monkeypatch.context() as patch:
+        patch.setattr("shipshape.sources.versions.publish_version", stop)
+        with pytest.raises(RuntimeError):
+            loader.load_csv_table(spark, warehouse, "sellers", files, reload=True)
+    assert stored() == ["a", "b"]
+    loader.load_csv_table(spark, warehouse, "sellers", files, reload=True)
+    assert stored() == ["c"]
+    loader.load_csv_table(spark, warehouse, "sellers", files, reload=True)
+    assert stored() == ["c"]
+    assert loader.load_csv_table(spark, warehouse, "sellers", files).count() == 0
