@@ -115,9 +115,9 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
             .groupBy("doc_id").agg(F.sum("new").alias("n_hit")))
     items_of = (matches.select("doc_id", "phrase").distinct().join(broadcast_if_small(named), "phrase")
                 .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
+    items_found = F.coalesce("items", F.array().cast("array<string>"))
     return (docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
             .join(hits.join(items_of, "doc_id"), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+                    F.size(items_found).cast("long").alias("n_items"), items_found.alias("items"),
                     F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated")))

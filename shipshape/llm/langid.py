@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -24,10 +24,10 @@ ORDER = 4
 # n-grams are counted by hash in so many places.
 PLACES = 1 << 16
 BATCH = 64
-# Bounds of the sample that the model is fitted on.
+# Bounds of the sample that the model is fitted on: different texts of each language (about;
+# a random part of more), however long, and landmarks in all.
 ROWS_PER_LANGUAGE = 400
 LANDMARKS = 256
-SAMPLE_CHARS = 20_000
 RIDGE = 0.01
 
 
@@ -51,18 +51,25 @@ def presence(texts: list[str]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModel:
+def _unpacked(texts: list[bytes]) -> np.ndarray:
+    """``presence`` of texts whose places came as bits."""
+    rows = np.unpackbits(np.frombuffer(b"".join(texts), np.uint8)).reshape(len(texts), PLACES).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
+def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
+    """Fit on the places of texts' n-grams, packed to bits, and their languages."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
     labels = np.array(languages)
     each = max(1, LANDMARKS // len(names))
     chosen = [i for name in names for i in np.flatnonzero(labels == name)[:each]]
-    marks = presence([texts[i] for i in chosen])
+    marks = _unpacked([texts[i] for i in chosen])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     good = values > 1e-6 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    kernel = np.concatenate([presence(texts[i:i + BATCH]) @ marks.T for i in range(0, len(texts), BATCH)])
+    kernel = np.concatenate([_unpacked(texts[i:i + BATCH]) @ marks.T for i in range(0, len(texts), BATCH)])
     features = np.column_stack([kernel @ whiten, np.ones(len(texts))])
     targets = np.where(labels[:, None] == np.array(names)[None, :], 1.0, -1.0)
     # Every language weighs the same, however many rows the sample has of it.
@@ -73,19 +80,28 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, np.vstack([marks.T @ (whiten @ solved[:-1]), solved[-1:]]).astype(np.float32))
 
 
+def _packed(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(presence([text])[0] > 0).tobytes() for text in texts])
+    return run(text)
+
+
 def train(docs: DataFrame) -> Broadcast[LanguageModel]:
-    """Fit on at most ROWS_PER_LANGUAGE texts of each language of ``docs`` (text, lang).
+    """Fit on about ROWS_PER_LANGUAGE different texts of each language of ``docs`` (text, lang).
 
-    Rows without text, letters or language, and texts over SAMPLE_CHARS, are left out of
-    the sample. Without any row the model knows no language.
+    Texts are chosen by their hash, so copies count once and a language that fills the corpus
+    needs no task of its own. Each comes to the driver as the places of its n-grams, which
+    take the same room however long it is. Rows without text, letters or language are left
+    out. Without any row the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (docs.select("text", F.col("lang").cast("string").alias("lang"))
-              .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                     & (F.length("text") <= SAMPLE_CHARS))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= ROWS_PER_LANGUAGE)
-              .select("text", "lang").toPandas())
-    return docs.sparkSession.sparkContext.broadcast(fit(sample["text"].tolist(), sample["lang"].tolist()))
+    known = (docs.select("text", F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("key"))
+             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    chosen = known.join(sizes, "lang").where(F.pmod("key", "texts") < ROWS_PER_LANGUAGE)
+    sample = (chosen.groupBy("lang", "key").agg(F.min("text").alias("text"))
+              .select("key", "lang", _packed(F.col("text")).alias("places")).toPandas().sort_values(["lang", "key"]))
+    return docs.sparkSession.sparkContext.broadcast(fit(sample["places"].tolist(), sample["lang"].tolist()))
 
 
 def predict(text: Column, model: Broadcast[LanguageModel]) -> Column:

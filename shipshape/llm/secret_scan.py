@@ -42,8 +42,9 @@ SHORT_CHARS_PER_TOKEN = 1.8
 # Separators are tokens of their own and would make paths and constants look random.
 SEPARATORS = re.compile(r"[+/_=-]+")
 # Hex digests of common lengths, UUIDs, plain numbers, dates and times are no secrets.
+DIGEST_CHARS = (32, 40, 56, 64, 96, 128)
 KNOWN = re.compile(
-    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"(?:" + "|".join(f"[0-9a-f]{{{size}}}" for size in DIGEST_CHARS) +
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+(?:T[0-9+-]+Z?)?)", re.IGNORECASE | re.ASCII)
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -109,15 +110,22 @@ def secret_spans(text: Column, ranks: Broadcast[bytes]) -> Column:
     return run(F.coalesce(text, F.lit("")))
 
 
+def without_digests(spans: Column) -> Column:
+    """``spans`` without hex strings as long as common digests, which are no secrets."""
+    return F.filter(spans, lambda s: (s["kind"] != "hex") | ~(s["end"] - s["start"]).isin(*DIGEST_CHARS))
+
+
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every run of overlapping spans replaced by ``mark``."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda done: F.concat(done["text"], F.substring(
-            text, done["at"] + 1, F.length(text)))))
+    """``text`` with every run of overlapping spans (in order of start) replaced by ``mark``."""
+    @F.pandas_udf("string")
+    def run(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        out = []
+        for text, first, last in zip(texts, starts, ends):
+            pieces, done = [], 0
+            for start, end in zip(first, last):
+                if start >= done:
+                    pieces += [text[done:start], mark]
+                done = max(done, end)
+            out.append("".join([*pieces, text[done:]]))
+        return pd.Series(out)
+    return F.when(F.size(spans) > 0, run(F.coalesce(text, F.lit("")), spans["start"], spans["end"])).otherwise(text)

@@ -30,7 +30,6 @@ LABELS = 400_000
 TERMS = 5_000
 LOOKALIKES = 100_000
 SAMPLE = 2_000
-SAMPLE_CHARS = 20_000
 # Toxic texts that must hold a term: a quarter of them, within these bounds.
 TERM_TEXTS = 2, 5
 # The relative error of counted contexts.
@@ -214,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Broadcast[ToxicityModel]:
                 .orderBy(F.desc("good"), "term").limit(LOOKALIKES).toPandas()["term"])
     model = ToxicityModel(terms, frozenset(innocent) - terms)
 
-    sample = marked.where(F.col("fits") & (F.length("text") <= SAMPLE_CHARS))
+    sample = marked.where("fits")
     measured = sample.select("toxic", _features(
         F.col("text"), spark.sparkContext.broadcast(model)).alias("f")).toPandas()
     # Without a hit in any text nothing tells the classes apart, and no text is toxic.

@@ -79,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                  (F.col("verdict") == "block").alias("blocks"), "rule", "verdict").alias("fit"))
     best = (named.join(listed, "short").where(F.col("digest") == F.col("rule_digest"))
             .groupBy("host", "path").agg(F.max("fit").alias("fit")))
-    return (places.drop("rule", "verdict").join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("fit.rule"),
-                          "verdict": F.coalesce("fit.verdict", F.lit(default))})
-            .drop("fit"))
+    # Joined as a whole, so that no column of the pages meets one of the rules.
+    kept = [c for c in places.columns if c not in ("rule", "verdict")]
+    paired = places.select("host", "path", F.struct(*kept).alias("page")).join(best, ["host", "path"], "left")
+    return paired.select("page.*", F.col("fit.rule").alias("rule"),
+                         F.coalesce("fit.verdict", F.lit(default)).alias("verdict"))

@@ -43,7 +43,7 @@ URLS = {
 
 
 def test_urls_are_judged_by_the_longest_rule(spark):
-    pages = spark.createDataFrame([(u, "old", 1) for u in URLS] * 2, "url string, verdict string, fit int").drop("fit")
+    pages = spark.createDataFrame([(u, "old", 1) for u in URLS] * 2, "url string, verdict string, fit int")
     rules = urls.rule_table(spark, urls.EXAMPLE_RULES)
     got = urls.judge_urls(pages, rules).collect()
     assert len(got) == 2 * len(URLS)
