@@ -15,11 +15,12 @@ from shipshape.session import work_dir
 
 # Texts that a Python worker gets at a time; Spark's default of 10,000 suits short rows.
 TEXTS_AT_ONCE = 1_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Keep batches for Python small, for the rest of the session: documents can be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+    """Keep batches for Python small while a stage runs: documents can be long."""
+    spark.conf.set(BATCH_SETTING, str(TEXTS_AT_ONCE))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +59,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials and random strings replaced by a mark and n_chars
-    counted anew where that happened."""
+    """All documents, with credentials and random strings (but not digests) replaced by a
+    mark and n_chars counted anew where that happened."""
     _bound_batches(spark)
-    spans = secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark))
+    spans = secret_scan.without_digests(secret_scan.secret_spans(F.col("text"), secret_scan.load_ranks(spark)))
     found = docs.select(F.struct("*").alias("doc"), spans.alias("spans"))
     text = secret_scan.redact(F.col("doc.text"), F.col("spans"))
     n_chars = F.when(F.size("spans") > 0, F.length(text).cast("long"))
@@ -94,7 +95,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir`` and return the tokenized corpus."""
     folder = work_dir(spark, "corpus-pipeline")
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
