@@ -39,7 +39,7 @@ LATIN_WORDS = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
     f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 # Words kept with their tokens by each Python worker, and their length.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 80_000
 KEPT_LENGTH = 64
 
 
