@@ -14,7 +14,7 @@ from shipshape.llm.frames import broadcast_if_small, corpus_table, stored
 from shipshape.session import work_dir
 
 # Texts that a Python worker gets at a time; Spark's default of 10,000 suits short rows.
-TEXTS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 250
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
