@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shipshape import schemas
 from shipshape.operators.changes import with_previous_max
 from shipshape.sources.warehouse import path_exists
+from shipshape.streaming.seen import first_deliveries
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -65,11 +66,10 @@ def run_available(stream: DataFrame, checkpoint: str,
 def dedup_changes(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str) -> DataFrame:
     """Write each change of the feed once to ``out_path``.
 
-    Seen change_seq values are streaming state (checkpointed, kept in RocksDB
-    when the session selects it), so a redelivery arriving in any later run
-    is dropped too.
+    Seen change_seq values are streaming state, kept as ranges, so a redelivery
+    arriving in any later run is dropped too.
     """
-    stream = read_changes(spark, feed_path).dropDuplicates(["change_seq"])
+    stream = first_deliveries(read_changes(spark, feed_path), "change_seq")
     run_available(stream, checkpoint, sink_path=out_path)
     return spark.read.schema(schemas.ORDER_CHANGES).parquet(out_path)
 
@@ -117,7 +117,7 @@ def daily_change_counts(spark: SparkSession, feed_path: str, work: str,
             closed = closed.join(published, ["change_day", "change_type"], "left_anti")
         _write_batch(closed, batch_id, final_path)
 
-    stream = read_changes(spark, feed_path).dropDuplicates(["change_seq"])
+    stream = first_deliveries(read_changes(spark, feed_path), "change_seq")
     run_available(stream, f"{work}/checkpoint", batch=per_batch)
     return _totals(spark, counts_path)
 

@@ -42,6 +42,7 @@ from shipshape.sources import versions
 from shipshape.sources.layout import ORDER_BUCKET, order_bucket, rows_of_orders
 from shipshape.sources.warehouse import path_exists
 from shipshape.streaming.feed import read_arrivals, read_changes, run_available
+from shipshape.streaming.seen import first_deliveries
 
 BATCH = "batch_id"
 INITIAL_BATCH = -1
@@ -224,7 +225,7 @@ class FactRefresh:
         """
         stream = read_changes(self.spark, feed_path, max_files_per_trigger)
         if self.mode == "append":
-            stream = stream.dropDuplicates(["change_seq"])
+            stream = first_deliveries(stream, "change_seq")
         change_cols = stream.columns
         if touch_paths and self.mode == "changes":
             stream = stream.select("order_id", F.struct(*change_cols).alias("change"))
