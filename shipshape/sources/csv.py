@@ -10,10 +10,12 @@ the schema also fails (``FAILFAST``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipshape.sources.splits import source_path, split_records
+
 NULL_TOKENS = ("", "NULL")
 
 
@@ -36,11 +38,27 @@ def read_staged_csv(spark: SparkSession, paths: str | list[str], schema: T.Struc
     """Rows of the staged CSV file(s) under ``schema``, plus ``source_file``."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = spark.read.schema(text_schema).options(**csv_options(multi_line)).csv(paths)
+    return raw.select(*_typed(schema), source_path().alias("source_file"))
+
+
+def _typed(schema: T.StructType, prefix: str = "") -> list[Column]:
+    """The columns of ``schema`` from fields read as text."""
     cols = []
     for f in schema.fields:
-        value = F.when(~F.col(f.name).isin(*NULL_TOKENS), F.col(f.name))
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return raw.select(*cols, F.col("_metadata.file_path").alias("source_file"))
+        value = F.col(f"{prefix}{f.name}")
+        cols.append(F.when(~value.isin(*NULL_TOKENS), value).cast(f.dataType).alias(f.name))
+    return cols
+
+
+def read_split_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Like ``read_staged_csv``, for large files with line breaks inside quotes: every file is
+    read by many tasks, split at the borders of its records."""
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    options = {k: v for k, v in csv_options(multi_line=True).items() if k not in ("header", "enforceSchema")}
+    fields = F.from_csv("record", text_schema.toDDL(), {**options, "lineSep": "\n"})
+    # Empty records are skipped, as a CSV reader does.
+    rows = split_records(spark, paths).where("record != ''").select(fields.alias("fields"), "source_file")
+    return rows.select(*_typed(schema, "fields."), "source_file")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

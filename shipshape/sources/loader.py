@@ -20,12 +20,14 @@ from pyspark.sql import types as T
 
 from shipshape import schemas
 from shipshape.sources import csv, landing, versions
+from shipshape.sources.splits import source_path
 from shipshape.sources.warehouse import RAW, Warehouse
 
 FILE_KEY = "_file_key"
 MANIFEST = "_loaded_files"
 QUARANTINE = "_quarantine"
 WRITER_LINES = 1_000_000
+WHOLE_BYTES = 128 << 20
 
 
 def _now() -> dt.datetime:
@@ -84,14 +86,20 @@ def raw_table(warehouse: Warehouse, table: str, with_key: bool = False) -> DataF
     return df.select(*cols, FILE_KEY) if with_key else df.select(*cols)
 
 
-def _read_csv_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of staged CSV files. Those without a line break inside quotes are split across
-    tasks; each of the others is read as a whole."""
-    breaks = (spark.read.text(paths).where(F.col("value").rlike(landing.OPENS))
-              .select(F.col("_metadata.file_path").alias("file_path")).distinct())
-    whole = {row.file_path for row in breaks.collect()}
-    parts = [csv.read_staged_csv(spark, found, schema, multi_line) for multi_line, found in (
-        (True, [p for p in paths if p in whole]), (False, [p for p in paths if p not in whole])) if found]
+def _read_csv_files(spark: SparkSession, paths: list[str], schema: T.StructType,
+                    whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """Rows of staged CSV files, each split across tasks. Of those with a line break inside
+    quotes, files up to ``whole_bytes``, which fit one task, are read as a whole."""
+    broken = (spark.read.text(paths).where(F.col("value").rlike(landing.OPENS))
+              .select(source_path().alias("file_path"), F.col("_metadata.file_size")).distinct())
+    sizes = {row.file_path: row.file_size for row in broken.collect()}
+    plain = [p for p in paths if p not in sizes]
+    small = [p for p in paths if sizes.get(p, whole_bytes + 1) <= whole_bytes]
+    large = [p for p in paths if sizes.get(p, 0) > whole_bytes]
+    parts = [csv.read_staged_csv(spark, found, schema, multi_line)
+             for found, multi_line in ((plain, False), (small, True)) if found]
+    if large:
+        parts.append(csv.read_split_csv(spark, large, schema))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -64,7 +64,7 @@ ORDERS_CSV = ("order_id,customer_id,order_status,order_purchase_timestamp,order_
 
 def test_load_once_and_reload(spark):
     stage = tempfile.mkdtemp(prefix="stage-")
-    _write(os.path.join(stage, "orders"), "orders-1.csv", ORDERS_CSV)
+    _write(os.path.join(stage, "orders"), "orders of May+June 1.csv", ORDERS_CSV)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     first = loader.load_csv_table(spark, wh, "orders", os.path.join(stage, "orders"))
     assert [r.rows_loaded for r in first.collect()] == [2]
