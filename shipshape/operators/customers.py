@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipshape.functions import flags
 from shipshape.functions.rates import pct
 
 
@@ -48,3 +49,28 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
                       .cast("int").alias("months_since"))
               .distinct())
     return active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_buyers"))
+
+
+def return_after_first_order(orders: DataFrame, reviews: DataFrame, customers: DataFrame, days: int = 180) -> DataFrame:
+    """Buyers who order again within ``days`` days of their first order, by how that one went.
+
+    Of orders bought at the same moment the lowest order_id is the first. Buyers whose first
+    order is younger than ``days`` days at the latest purchase are left out, so that all are
+    followed equally long.
+    """
+    bought = buyer_orders(orders, customers).select(
+        "buyer", F.struct(F.col("order_purchase_timestamp").alias("at"), "order_id").alias("order")).distinct()
+    span = F.make_dt_interval(F.lit(days))
+    latest = orders.select(F.max("order_purchase_timestamp")).scalar()
+    first = (bought.groupBy("buyer").agg(F.min("order").alias("first"))
+             .where(F.col("first.at") + span <= latest))
+    returned = (F.col("order") != F.col("first")) & (F.col("order.at") <= F.col("first.at") + span)
+    followed = bought.join(first, "buyer").groupBy("buyer").agg(
+        F.first("first.order_id").alias("order_id"), F.max(returned.cast("int")).alias("returned"))
+    on_time = orders.groupBy("order_id").agg(F.min(flags.on_time_flag()).alias("on_time"))
+    satisfied = reviews.groupBy("order_id").agg(F.max(flags.satisfied_flag()).alias("satisfied"))
+    per_outcome = (followed.join(on_time, "order_id").join(satisfied, "order_id", "left")
+                   .groupBy((F.col("on_time") == 1).alias("first_on_time"),
+                            (F.coalesce("satisfied", F.lit(0)) == 1).alias("first_satisfied"))
+                   .agg(F.count("*").alias("buyers"), F.sum("returned").alias("returned_buyers")))
+    return per_outcome.withColumn("return_pct", pct("returned_buyers", "buyers"))

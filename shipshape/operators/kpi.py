@@ -15,6 +15,7 @@ to distinct keys and no task receives a hot key's rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -343,3 +344,46 @@ def monthly_restatement(published: DataFrame, restated: DataFrame) -> DataFrame:
         "year", "month", F.coalesce(f"published_{ROWS}", F.lit(0)).alias(f"published_{ROWS}"),
         F.coalesce(f"restated_{ROWS}", F.lit(0)).alias(f"restated_{ROWS}"),
         "published_perfect_order_pct", "restated_perfect_order_pct", change.alias("change_pct_points"))
+
+
+def seller_vs_expected(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Each seller's perfect rows beside those that all sellers together would reach with the
+    same customer states and purchase months; a ratio below 1 is worse than expected.
+
+    Fact rows are totalled per seller, customer and month before they meet the customer
+    dimension, and per seller, state and month before they meet the rates.
+    """
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")
+    perfect, group = ["perfect_order_flag"], ["customer_state", "month"]
+    per_customer = flag_totals(fact.where(F.col("seller_id").isNotNull()), ["seller_id", "customer_id", month], perfect)
+    sold = regroup(per_customer.join(dim_customer.select("customer_id", "customer_state"), "customer_id"),
+                   ["seller_id", *group], perfect)
+    rates = regroup(sold, group, perfect).select(
+        F.col("customer_state").alias("_state"), F.col("month").alias("_month"),
+        (F.col("perfect_order_flag") / F.col(ROWS)).alias("rate"))
+    rated = sold.join(rates, F.col("customer_state").eqNullSafe(F.col("_state")) & (F.col("month") == F.col("_month")))
+    totals = rated.groupBy("seller_id").agg(
+        F.sum(ROWS).alias(ROWS), F.sum("perfect_order_flag").alias("perfect_orders"),
+        F.sum(F.col(ROWS) * F.col("rate")).alias("expected_perfect_orders"))
+    expected = F.col("expected_perfect_orders")
+    return totals.withColumn("ratio", F.when(expected > 0, F.col("perfect_orders") / expected))
+
+
+def dashboard(fact: DataFrame, dim_seller: DataFrame, dim_product: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The figures of all dashboard visuals in one table: the three cards, the two bar charts,
+    the trend line and the worst sellers."""
+    def visual(name: str, rows: DataFrame, item: Column, rate: str, state: Column | None = None) -> DataFrame:
+        none = F.lit(None).cast("string")
+        return rows.select(F.lit(name).alias("visual"), item.alias("item"),
+                           (none if state is None else state).alias("item_state"), ROWS, F.col(rate).alias("pct"))
+
+    cards = headline(fact).unpivot([], list(HEADLINE), "item", "pct").withColumn(
+        ROWS, fact.select(F.count("*")).scalar())
+    month = F.format_string("%04d-%02d", "year", "month")
+    parts = [visual("card", cards, F.col("item"), "pct"),
+             visual("seller_state", by_seller_state(fact, dim_seller), F.col("seller_state"), "perfect_order_pct"),
+             visual("category", by_category(fact, dim_product), F.col("product_category_name"), "on_time_pct"),
+             visual("month", trend_monthly(fact, calendar), month, "perfect_order_pct"),
+             visual("worst_seller", worst_sellers(fact, dim_seller), F.col("seller_id"), "perfect_order_pct",
+                    F.col("seller_state"))]
+    return reduce(DataFrame.unionByName, parts)

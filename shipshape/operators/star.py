@@ -9,10 +9,10 @@ with two lines and two reviews gives four rows. Rows are never deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.functions import flags
+from shipshape.functions import flags, text
 
 DEFAULT_CALENDAR_START = "2016-01-01"
 DEFAULT_CALENDAR_DAYS = 1200
@@ -150,3 +150,31 @@ def order_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("_s") - F.col("_e"), F.lit(0))).alias("surplus_rows"),
         F.sum(F.greatest(F.col("_e") - F.col("_s"), F.lit(0))).alias("missing_rows"))
         .where("surplus_rows > 0 or missing_rows > 0"))
+
+
+def clean_order_lines(orders: DataFrame, items: DataFrame, reviews: DataFrame, customers: DataFrame,
+                      sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """One flat row for each distinct line of a known order, ready for reports.
+
+    Neither repeated rows, nor further reviews, nor ids listed twice multiply a line: the best
+    review score of the order counts, and of several states or categories the first in
+    code point order. Statuses and categories are brought to one spelling; lines whose
+    seller or product is unknown stay.
+    """
+    def one_value(table: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+        return table.groupBy(key).agg(F.min(value).alias(name))
+
+    status = F.lower(F.regexp_replace("order_status", r"^\s+|\s+$", ""))
+    order = orders.select(
+        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("order_date"),
+        status.alias("order_status"), "order_delivered_customer_date", "order_estimated_delivery_date")
+    lines = (items.distinct().join(order.dropDuplicates(["order_id"]), "order_id")
+             .join(reviews.groupBy("order_id").agg(F.max("review_score").alias("review_score")), "order_id", "left")
+             .join(one_value(customers, "customer_id", F.col("customer_state"), "customer_state"), "customer_id", "left")
+             .join(one_value(sellers, "seller_id", F.col("seller_state"), "seller_state"), "seller_id", "left")
+             .join(one_value(products, "product_id", text.normal_category("product_category_name"),
+                             "product_category_name"), "product_id", "left"))
+    return lines.select(
+        *items.columns, "customer_id", "order_date", "order_status", "review_score",
+        flags.on_time_flag().alias("on_time_flag"), flags.satisfied_flag().alias("satisfied_flag"),
+        flags.perfect_order_flag().alias("perfect_order_flag"), "customer_state", "seller_state", "product_category_name")

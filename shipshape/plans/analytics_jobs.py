@@ -288,3 +288,28 @@ def seller_route_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Late-delivery share per seller and customer state."""
     raw = raw_tables(spark, root)
     return delivery.seller_route_lateness(raw.orders, raw.order_items, raw.customers)
+
+
+RETURN_AFTER_FIRST_ORDER_SQL = f"""
+WITH {BUYER_ORDERS_CTE_SQL},
+bought AS (SELECT DISTINCT buyer, order_id, order_purchase_timestamp AS bought_at FROM bo),
+first AS (SELECT * FROM bought QUALIFY row_number() OVER (PARTITION BY buyer ORDER BY bought_at, order_id) = 1),
+outcome AS (
+  SELECT f.buyer,
+         NOT EXISTS (FROM shop_orders o WHERE o.order_id = f.order_id AND coalesce(
+           o.order_status <> 'delivered' OR o.order_delivered_customer_date > o.order_estimated_delivery_date,
+           true)) AS first_on_time,
+         EXISTS (FROM order_reviews r WHERE r.order_id = f.order_id AND r.review_score >= 4) AS first_satisfied,
+         EXISTS (FROM bought b WHERE b.buyer = f.buyer AND b.order_id <> f.order_id
+                 AND b.bought_at <= f.bought_at + INTERVAL 4320 HOURS) AS returned
+  FROM first f
+  WHERE f.bought_at + INTERVAL 4320 HOURS <= (SELECT max(order_purchase_timestamp) FROM shop_orders))
+SELECT first_on_time, first_satisfied, count(*) AS buyers, count(*) FILTER (WHERE returned) AS returned_buyers,
+       {pct_sql('count(*) FILTER (WHERE returned)', 'count(*)')} AS return_pct
+FROM outcome GROUP BY 1, 2"""
+
+
+def return_after_first_order(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
+    """Share of buyers who come back within ``days`` days, by how their first order went."""
+    raw = raw_tables(spark, root)
+    return buyers.return_after_first_order(raw.orders, raw.order_reviews, raw.customers, days)

@@ -384,3 +384,22 @@ def perfect_order_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """What keeps orders from being perfect: late, undated or no delivery, a low score or none."""
     raw = raw_tables(spark, root)
     return kpi.perfect_breakdown(star.flagged_order_lines(raw.orders, raw.order_items, raw.order_reviews))
+
+
+SELLER_PERFECT_VS_EXPECTED_SQL = f"""
+WITH {FACT_CTE_SQL}, {DIM_CUSTOMER_CTE_SQL},
+paired AS (
+  SELECT f.seller_id, f.perfect_order_flag AS perfect,
+         avg(f.perfect_order_flag) OVER (
+           PARTITION BY d.customer_state, date_trunc('month', f.order_purchase_timestamp)) AS rate
+  FROM fact f JOIN dim_customer d ON f.customer_id = d.customer_id WHERE f.seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS total_orders, CAST(sum(perfect) AS BIGINT) AS perfect_orders,
+       sum(rate) AS expected_perfect_orders,
+       CASE WHEN sum(rate) > 0 THEN sum(perfect) / sum(rate) END AS ratio
+FROM paired GROUP BY seller_id"""
+
+
+def seller_perfect_vs_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Perfect orders of each seller beside what all sellers reach for the same customer
+    states and months, so that hard destinations and seasons are not held against a seller."""
+    return kpi.seller_vs_expected(fact_of(spark, root), star.dim_customer(raw_tables(spark, root).customers))

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.operators import changes as chg
 from shipshape.operators import kpi, star
-from shipshape.plans.kpi_jobs import KPI_TREND_MONTHLY_SQL, kpi_trend_monthly
+from shipshape.plans.kpi_jobs import (DIM_PRODUCT_CTE_SQL, DIM_SELLER_CTE_SQL, KPI_TREND_MONTHLY_SQL,
+                                      SELLER_GROUPS_CTE_SQL, kpi_trend_monthly)
 from shipshape.plans.star_jobs import CALENDAR_CTE_SQL, pct_sql
 from shipshape.session import work_dir
 from shipshape.schemas import ORDER_ITEMS, ORDER_REVIEWS
+from shipshape.sources import versions
 from shipshape.sources.raw import raw_tables, table_path
 from shipshape.streaming import feed
 from shipshape.streaming.refresh import FactRefresh, OrderState
@@ -306,3 +308,42 @@ def kpi_monthly_restatement(spark: SparkSession, root: str) -> DataFrame:
     restated = complete_fact(spark, root).withColumnRenamed("order_date", "order_purchase_timestamp")
     return kpi.monthly_restatement(kpi_trend_monthly(spark, root),
                                    kpi.trend_monthly(restated, star.dim_date(spark)))
+
+
+PUBLISH_DASHBOARD_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}, {ALL_LINES_CTE_SQL}, {CALENDAR_CTE_SQL}, {DIM_SELLER_CTE_SQL}, {DIM_PRODUCT_CTE_SQL},
+fact AS ({_fact_dated_sql('current_orders', 'all_items', 'all_reviews')}), {SELLER_GROUPS_CTE_SQL}
+SELECT 'card' AS visual, item, NULL AS item_state, total_orders, pct FROM (
+  SELECT count(*) AS total_orders, {pct_sql('sum(on_time_flag)', 'count(*)')} AS on_time_delivery_pct,
+         {pct_sql('sum(satisfied_flag)', 'count(*)')} AS satisfaction_pct,
+         {pct_sql('sum(perfect_order_flag)', 'count(*)')} AS perfect_order_pct FROM fact)
+UNPIVOT INCLUDE NULLS (pct FOR item IN (on_time_delivery_pct, satisfaction_pct, perfect_order_pct))
+UNION ALL SELECT 'seller_state', seller_state, NULL, count(*), {pct_sql('sum(perfect_order_flag)', 'count(*)')}
+FROM fact JOIN dim_seller USING (seller_id) GROUP BY seller_state
+UNION ALL SELECT 'category', product_category_name, NULL, count(*), {pct_sql('sum(on_time_flag)', 'count(*)')}
+FROM fact JOIN dim_product USING (product_id) GROUP BY product_category_name
+UNION ALL SELECT 'month', strftime(order_date, '%Y-%m'), NULL, count(*), {pct_sql('sum(perfect_order_flag)', 'count(*)')}
+FROM fact JOIN calendar ON order_date = date_key GROUP BY 2
+UNION ALL SELECT 'worst_seller', * FROM (
+  SELECT * FROM seller_groups
+  ORDER BY perfect_order_pct, total_orders DESC, seller_id, seller_state NULLS FIRST LIMIT 20)"""
+
+
+def publish_figures(spark: SparkSession, figures: DataFrame, folder: str) -> DataFrame:
+    """Replace the figures in ``folder``: readers see all old or all new ones, also after a
+    stop midway."""
+    old, new = versions.current_version(spark, folder), versions.new_version(folder)
+    figures.write.parquet(new)
+    versions.publish_version(spark, folder, new)
+    versions.drop_made(spark, old)
+    return spark.read.parquet(new)
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the figures of all dashboard visuals together, from one current fact."""
+    raw, folder = raw_tables(spark, root), work_dir(spark, "publish_dashboard")
+    # Stored once: every visual reads it.
+    complete_fact(spark, root).withColumnRenamed("order_date", "order_purchase_timestamp").write.parquet(f"{folder}/fact")
+    figures = kpi.dashboard(spark.read.parquet(f"{folder}/fact"), star.dim_seller(raw.sellers),
+                            star.dim_product(raw.products), star.dim_date(spark))
+    return publish_figures(spark, figures, f"{folder}/dashboard")

@@ -172,3 +172,35 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the whole analytics layer, then count its tables."""
     warehouse = Warehouse(spark, work_dir(spark, "build_star_schema"))
     return materialize_star(spark, root, warehouse)
+
+
+BUILD_CLEAN_ORDER_LINES_SQL = r"""
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, CAST(order_purchase_timestamp AS DATE) AS order_date,
+         lower(regexp_replace(order_status, '^\s+|\s+$', '', 'g')) AS order_status,
+         order_delivered_customer_date <= order_estimated_delivery_date AS in_time
+  FROM shop_orders),
+p AS (
+  SELECT product_id, min(regexp_replace(lower(regexp_replace(product_category_name, '^\s+|\s+$', '', 'g')),
+                                        '[\s_]+', '_', 'g')) AS product_category_name
+  FROM shop_products GROUP BY 1),
+flagged AS (
+  SELECT i.*, o.customer_id, o.order_date, o.order_status,
+         (SELECT max(review_score) FROM order_reviews r WHERE r.order_id = o.order_id) AS review_score,
+         CASE WHEN o.order_status = 'delivered' AND o.in_time THEN 1 ELSE 0 END AS on_time_flag
+  FROM (SELECT DISTINCT * FROM order_items) i JOIN o USING (order_id))
+SELECT f.*, CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS satisfied_flag,
+       CASE WHEN review_score >= 4 THEN on_time_flag ELSE 0 END AS perfect_order_flag,
+       (SELECT min(customer_state) FROM shop_customers c WHERE c.customer_id = f.customer_id) AS customer_state,
+       (SELECT min(seller_state) FROM shop_sellers s WHERE s.seller_id = f.seller_id) AS seller_state,
+       p.product_category_name
+FROM flagged f LEFT JOIN p USING (product_id)"""
+
+
+def build_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Store the flat report table with one row per order line, replacing any previous one."""
+    raw = raw_tables(spark, root)
+    lines = star.clean_order_lines(raw.orders, raw.order_items, raw.order_reviews, raw.customers, raw.sellers,
+                                   raw.products)
+    warehouse = Warehouse(spark, work_dir(spark, "build_clean_order_lines"))
+    return warehouse.save(lines, ANALYTICS, "clean_order_lines", mode="overwrite")

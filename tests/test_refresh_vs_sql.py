@@ -25,6 +25,7 @@ CASES = {
     "complete_fact": (r.complete_fact, r.REFRESH_FACT_LATE_LINES_SQL),
     "repair_appended": (r.repair_appended_fact, r.REPAIR_APPENDED_FACT_SQL),
     "restatement": (r.kpi_monthly_restatement, r.KPI_MONTHLY_RESTATEMENT_SQL),
+    "dashboard": (r.publish_dashboard, r.PUBLISH_DASHBOARD_SQL),
     "status_funnel": (r.order_status_funnel, r.ORDER_STATUS_FUNNEL_SQL),
 }
 

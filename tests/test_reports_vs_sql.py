@@ -65,6 +65,9 @@ CASES = {
     "perfect_breakdown": (k.perfect_order_breakdown, k.PERFECT_ORDER_BREAKDOWN_SQL),
     "trend_weekly": (k.kpi_trend_weekly, k.KPI_TREND_WEEKLY_SQL),
     "promise_accuracy": (n.delivery_promise_accuracy, n.DELIVERY_PROMISE_ACCURACY_SQL),
+    "return_after_first": (n.return_after_first_order, n.RETURN_AFTER_FIRST_ORDER_SQL),
+    "vs_expected": (k.seller_perfect_vs_expected, k.SELLER_PERFECT_VS_EXPECTED_SQL),
+    "clean_lines": (s.build_clean_order_lines, s.BUILD_CLEAN_ORDER_LINES_SQL),
     "route_lateness": (n.seller_route_lateness, n.SELLER_ROUTE_LATENESS_SQL),
 }
 
