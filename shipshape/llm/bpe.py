@@ -1,15 +1,16 @@
 """Byte-pair encoding with a tokenization automaton.
 
-The merges of a tokenizer are compiled, one after another, into a deterministic
-automaton whose arcs are tokens and whose accepted paths are exactly the token
-sequences that the merges produce. Each merge ``a b -> c`` is a small gadget: it
-cuts the arc ``b`` after ``a``, adds the arc ``c`` wherever ``a`` leaves, and gives
-``c`` the state that ``b`` leads to. States that a gadget copies keep a pointer to
-their origin and its age instead of a table of 50,000 arcs.
-
-Encoding takes the longest token that the automaton accepts after the last one, and
-goes back where there is none. Every prefix of a word has one accepted path, so no
-position is tried again once it was left. Decoding emits the labels of arcs.
+The merges of a tokenizer are compiled, one after another, into an automaton whose arcs
+are tokens and whose accepted paths are exactly the token sequences that the merges
+produce. Each merge ``a b -> c`` is a small gadget: it cuts the arc ``b`` after ``a``, adds
+the arc ``c`` wherever ``a`` leaves, and gives ``c`` the state that ``b`` leads to. States
+that a gadget copies keep a pointer to their origin and its age instead of a table of
+50,000 arcs.
+
+Words are read byte by byte with a second table, whose states are the beginnings of tokens.
+One transition for each byte leads to the tokens that may end there. Every prefix of a word
+has one accepted path, so just one of them follows the token before it, and the encoder
+never goes back. The tokens are then read off from the end. Decoding emits the labels of arcs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,6 +43,11 @@ LATIN_WORDS = re.compile(
 # Words kept with their tokens by each Python worker, and their length.
 KEPT_WORDS = 80_000
 KEPT_LENGTH = 64
+# Pairs of tokens of which each Python worker remembers whether one follows the other.
+KEPT_PAIRS = 120_000
+
+# Stands for the token before the first one of a word.
+START = -1
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,41 +72,32 @@ class TokenAutomaton:
         self.labels: dict[int, bytes] = {i: bytes(map(letters.__getitem__, token))
                                          for token, i in vocab.items()
                                          if all(c in letters for c in token)}
-        self.ids = {label: i for i, label in self.labels.items()}
-        self.longest = max(map(len, self.ids))
         self.cut: dict[tuple[int, int], int] = {}
         self.origin: dict[int, tuple[int, int]] = {}
         self.age = dict.fromkeys(self.labels, 0)
         for step, merge in enumerate(file["model"]["merges"], 1):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self._merge(vocab[a], vocab[b], vocab[a + b], step)
+        self._read_by_bytes({label: i for i, label in self.labels.items() if self.age[i] or len(label) == 1})
         self.added = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
         self.labels |= {i: content.encode() for content, i in self.added.items()}
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")"
         ) if self.added else None
-        self.arcs: dict[int, bool] = {}
         self.words = _WordTable(self)
 
     def _merge(self, a: int, b: int, merged: int, step: int) -> None:
-        self.cut[a, b] = step
-        self.origin[merged] = a, b
+        pair = a, b
+        self.cut[pair] = step
+        self.origin[merged] = pair
         self.age[merged] = step
 
     def follows(self, state: int, token: int) -> bool:
-        """Is there an arc ``token`` out of the state that ``state`` leads to?"""
-        key = state << 32 | token
-        if (known := self.arcs.get(key)) is None:
-            if len(self.arcs) > KEPT_WORDS:
-                self.arcs.clear()
-            known = self.arcs[key] = self._trace(state, token)
-        return known
-
-    def _trace(self, state: int, token: int) -> bool:
-        """Go back through the gadgets that made the arc; none may have cut it.
-
-        A new arc copies one that still exists after its merge's cut; a new state
-        copies the arcs as they were before the cut.
+        """Is there an arc ``token`` out of the state that ``state`` leads to?
+
+        Go back through the gadgets that made the arc; none may have cut it. A new arc
+        copies one that still exists after its merge's cut; a new state copies the arcs
+        as they were before the cut.
         """
         cut, age = self.cut, self.age
         before = len(self.cut) + 1
@@ -115,37 +113,63 @@ class TokenAutomaton:
                 before = age[state]
                 state = self.origin[state][1]
 
+    def _judge(self, pair: int) -> bool:
+        """Work out and keep whether the second token of a packed pair follows the first."""
+        if len(self.known) > KEPT_PAIRS:
+            self.known.clear()
+        self.known[pair] = answer = self.follows(pair >> 32, pair & 0xFFFFFFFF)
+        return answer
+
+    def _read_by_bytes(self, ids: dict[bytes, int]) -> None:
+        """Build the byte table. Its states are the beginnings of tokens, by length."""
+        begun = sorted({label[:end] for label in ids for end in range(1, len(label) + 1)}, key=len)
+        states = {b"": 0} | {begin: state for state, begin in enumerate(begun, 1)}
+        self.arcs: dict[int, int] = {}
+        self.known: dict[int, bool] = {}
+        # For each state, the longest other one that it ends in and the longest token that it ends in.
+        self.shorter, self.ending = array("i", [0]), array("i", [START])
+        # For each token, its length and the longest other token that it ends in.
+        self.size = array("i", [0]) * (max(ids.values()) + 1)
+        self.inner = array("i", [START]) * len(self.size)
+        for begin, state in states.items():
+            if not state:
+                continue
+            self.arcs[states[begin[:-1]] << 8 | begin[-1]] = state
+            shorter = next(states[begin[at:]] for at in range(1, len(begin) + 1) if begin[at:] in states)
+            self.shorter.append(shorter)
+            token = ids.get(begin, START)
+            if token != START:
+                self.size[token], self.inner[token] = len(begin), self.ending[shorter]
+            self.ending.append(self.ending[shorter] if token == START else token)
+
     def encode_word(self, word: bytes) -> list[int]:
-        """Tokens of one pre-split word: the longest arc first, and back when a
-        state has none left. A prefix has one accepted path, so a position that was
-        left once is never tried again and the walk stays linear."""
-        ids, arcs, longest, size = self.ids, self.arcs, self.longest, len(word)
-        tokens: list[int] = []
-        left: set[int] = set()
-        at, reach = 0, min(longest, size)
-        while at < size:
-            for end in range(at + reach, at, -1):
-                token = ids.get(word[at:end])
-                if token is None or end in left:
-                    continue
-                if not tokens or arcs.get(tokens[-1] << 32 | token) or self.follows(tokens[-1], token):
-                    tokens.append(token)
-                    at, reach = end, min(longest, size - end)
+        """Tokens of one pre-split word: one transition for each byte finds the token that
+        ends there, and the last token leads to the ones before it."""
+        arcs, shorter, ending = self.arcs, self.shorter, self.ending
+        size, inner, known = self.size, self.inner, self.known
+        state, last = 0, [START]
+        for at, byte in enumerate(word, 1):
+            while (reached := arcs.get(state << 8 | byte)) is None:
+                state = shorter[state]
+            state = reached
+            token = ending[state]
+            while size[token] < at:
+                pair = last[at - size[token]] << 32 | token
+                if known[pair] if pair in known else self._judge(pair):
                     break
-            else:
-                left.add(at)
-                reach = len(self.labels[tokens.pop()])
-                at -= reach
-                reach -= 1
-        return tokens
+                token = inner[token]
+            last.append(token)
+        tokens, at = [], len(word)
+        while at:
+            tokens.append(last[at])
+            at -= size[last[at]]
+        return tokens[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, packed as little-endian unsigned 32-bit."""
         if not text:
             return b""
         words = self.words
-        if len(words) > KEPT_WORDS:
-            words.clear()
         if self.split_added is None or not self.split_added.search(text):
             return b"".join(map(words.__getitem__, split_words(text)))
         packed = []
@@ -163,15 +187,22 @@ class TokenAutomaton:
 
 
 class _WordTable(dict):
-    """Packed tokens by word, filled when a word is first asked for."""
+    """Packed tokens by word, filled when a word is first asked for. Words not asked for
+    again while half of the table is filled anew are forgotten."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         super().__init__()
         self.automaton = automaton
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.automaton.encode_word(word.encode()), "<u4").tobytes()
+        packed = self.older.pop(word, None)
+        if packed is None:
+            packed = np.array(self.automaton.encode_word(word.encode()), "<u4").tobytes()
         if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
             self[word] = packed
         return packed
 
