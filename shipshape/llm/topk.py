@@ -51,19 +51,17 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products: floats while every sum fits their mantissa, else
-    Python integers, held within the range of a long at the end."""
-    bound = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+def _whole(matrix: np.ndarray, bound: float) -> np.ndarray:
+    """The matrix in a type that holds sums up to ``bound`` exactly: floats while they fit
+    their mantissa, else longs, else Python integers."""
     if bound < EXACT:
-        return queries @ vectors.T
-    whole = np.vectorize(int, otypes=[object])
-    return whole(queries) @ whole(vectors).T
+        return matrix
+    return matrix.astype("int64") if bound < LONG_MAX / 2 else np.vectorize(int, otypes=[object])(matrix)
 
 
 def _strips(queries: pd.DataFrame, vectors: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For every strip of vectors: their ids and the partial scores by slice, with
-    a query's own vector left out."""
+    """For every strip of vectors: their ids and the exact partial scores by slice, all of
+    one type, so that their sums are exact too."""
     if queries.empty or vectors.empty:
         return
     width = max(queries["vector"].map(len).max(), vectors["vector"].map(len).max(), 1)
@@ -72,7 +70,9 @@ def _strips(queries: pd.DataFrame, vectors: pd.DataFrame) -> Iterator[tuple[np.n
     for at in range(0, len(vectors), STRIP):
         part = vectors.iloc[at:at + STRIP]
         held = _matrix(part["vector"], width)
-        yield part["vec_id"].to_numpy(), [_products(wanted[:, s], held[:, s]) for s in slices]
+        bound = np.abs(wanted).max() * np.abs(held).max() * width
+        asked, held = _whole(wanted, bound), _whole(held, bound)
+        yield part["vec_id"].to_numpy(), [asked[:, s] @ held[:, s].T for s in slices]
 
 
 def _best(query_ids: np.ndarray, rows: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray,
@@ -110,6 +110,8 @@ def _resolve(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def resolve(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         ids, found = queries["query_id"].to_numpy(), []
         cutoff = queries["cutoff"].astype(float).fillna(-np.inf).to_numpy()[:, None]
+        # A score held at the lower end of a long's range says nothing.
+        cutoff = np.where(cutoff > -LONG_MAX, cutoff, -np.inf)
         # A float cannot hold every long; one step down keeps the threshold safe.
         share = np.nextafter(cutoff / SLICES, -np.inf)
         for vec_ids, partial in _strips(queries, vectors):
@@ -145,8 +147,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
     vector_blocks = _blocks(vectors.count(), VECTOR_BLOCK)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        """Each row in its own block, once for every block of the other side. Block numbers are
+        integers on both sides: a long is dealt to another partition than an equal integer."""
+        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     held = dealt(vectors, "vector_block", vector_blocks, "query_block", query_blocks)

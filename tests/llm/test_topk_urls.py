@@ -29,6 +29,30 @@ def test_top_products_match_all_products(spark, monkeypatch, blocks):
     assert topk.top_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_all_blocks_meet_in_separate_partitions_and_scores_are_exact(spark, monkeypatch):
+    """Small tables otherwise end in one partition, where every block meets every other."""
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 2)
+    monkeypatch.setattr(topk, "VECTOR_BLOCK", 20)
+    draw = random.Random(4)
+    # Half of the components are so large that their products need more than a float's mantissa.
+    rows = [(i, [float(draw.randrange(-10 ** 7, 10 ** 7)) for _ in range(3)] + [draw.gauss(0, 0.1) for _ in range(3)])
+            for i in range(100)]
+    vectors = topk.scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = sorted(map(tuple, topk.top_products(vectors.where("vec_id % 20 = 0"), vectors, 7).collect()))
+    finally:
+        spark.conf.set(name, before)
+    held = {i: [math.floor(64 * x) for x in vector] for i, vector in rows}
+    want = []
+    for q in range(0, 100, 20):
+        scores = sorted((-sum(a * b for a, b in zip(held[q], held[v])), v) for v in held if v != q)
+        want += [(q, rank, v, -s) for rank, (s, v) in enumerate(scores[:7], 1)]
+    assert got == want
+
+
 URLS = {
     "http://a.ORG/x": ("a.org", "/x", "org/", "allow"),
     "https://example.org/es/1?q": ("example.org", "/es/1", "example.org/es/", "block"),
