@@ -52,12 +52,13 @@ class Warehouse:
 
         ``errorifexists`` is CREATE TABLE AS SELECT, ``overwrite`` is CREATE OR
         REPLACE, ``ignore`` is CREATE TABLE IF NOT EXISTS and ``append`` is
-        INSERT INTO (by column name when the table exists).
+        INSERT INTO (by column name when the table exists). Files are compressed with zstd:
+        ids of random hex digits take about half the room that they take with Snappy.
         """
         path = self.path(namespace, table)
         if mode == "append" and self.exists(namespace, table):
             df = df.select(*self.table(namespace, table).columns)
-        writer = df.write.mode(mode)
+        writer = df.write.mode(mode).option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from data_folder import data_dir
 from oracle import assert_same_bag
@@ -50,3 +51,13 @@ def test_dimensions_keep_every_attribute_combination(spark):
 def test_calendar_coverage_matches_sql(spark, scale):
     root = os.path.join(data_dir(), scale)
     assert_same_bag(star_jobs.dim_date_coverage(spark, root), root, star_jobs.DIM_DATE_COVERAGE_SQL)
+
+
+def test_stored_ids_take_less_room_than_their_digits(spark):
+    """Tables hold up to four ids of 32 hex digits a row, each worth 16 bytes."""
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="room-"))
+    ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    assert warehouse.save(ids, ANALYTICS, "ids").count() == 20_000
+    folder = warehouse.path(ANALYTICS, "ids")
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert stored < 24 * 20_000
